@@ -1,9 +1,9 @@
 """Single-word keyword extraction in the manner of YAKE (Campos et al., 2020).
 
 Every statistic is per article, so the whole computation runs inside partitions
-already clustered by _id: two window passes (neighbours within a sentence, then
-article-wide term statistics) and one aggregation by (_id, term), none of which
-needs a shuffle when the input is hash-partitioned by _id.
+already clustered by _id: neighbours come from the article's sorted lemma
+array, then one aggregation by (_id, term) and one article-wide window, none of
+which needs a shuffle when the input is hash-partitioned by _id.
 
 With term = lower(lemma) and tf its count in the article:
 
@@ -43,18 +43,52 @@ def _capitalised() -> Column:
     return (F.col("pos") > 0) & F.substring("lemma", 1, 1).rlike(r"^\p{Lu}$")
 
 
-def term_statistics(lemmas: DataFrame) -> DataFrame:
-    """Per (_id, term) the raw counts YAKE needs."""
+def occurrences_from_arrays(lemma_arrays: DataFrame) -> DataFrame:
+    """Lemma occurrences with their neighbours, from per-article sorted lemma arrays.
+
+    `lemma_arrays` has (_id, lemma_rows) where lemma_rows is the article's array of
+    (sent_id, pos, lemma) structs sorted by (sent_id, pos). Neighbours are the
+    adjacent array elements of the same sentence, so no window sort is needed.
+    """
+    arr = F.col("lemma_rows")
+
+    def neighbour(x, i, step):
+        other = F.try_element_at(arr, F.greatest(i + 1 + step, F.lit(1)))
+        return F.when((i + step >= 0) & (other["sent_id"] == x["sent_id"]), F.lower(other["lemma"]))
+
+    occ = F.transform(
+        arr,
+        lambda x, i: F.struct(
+            x["sent_id"].alias("sent_id"),
+            x["pos"].alias("pos"),
+            x["lemma"].alias("lemma"),
+            neighbour(x, i, -1).alias("left"),
+            neighbour(x, i, 1).alias("right"),
+        ),
+    )
+    return lemma_arrays.select("_id", F.explode(occ).alias("o")).select("_id", "o.*")
+
+
+def occurrences_from_rows(lemmas: DataFrame) -> DataFrame:
+    """The same occurrences from lemma rows, with neighbours found by a window."""
     in_sentence = Window.partitionBy("_id", "sent_id").orderBy("pos")
-    rows = lemmas.select(
+    return lemmas.select(
+        "_id", "sent_id", "pos", "lemma",
+        F.lower(F.lag("lemma").over(in_sentence)).alias("left"),
+        F.lower(F.lead("lemma").over(in_sentence)).alias("right"),
+    )
+
+
+def term_statistics(occurrences: DataFrame) -> DataFrame:
+    """Per (_id, term) the raw counts YAKE needs, from lemma occurrences with neighbours."""
+    rows = occurrences.select(
         "_id",
         "sent_id",
         F.lower("lemma").alias("term"),
         _all_caps().alias("all_caps"),
         _capitalised().alias("capitalised"),
-        F.lower(F.lag("lemma").over(in_sentence)).alias("left"),
-        F.lower(F.lead("lemma").over(in_sentence)).alias("right"),
-        F.lag("lemma").over(in_sentence).isNull().alias("opens_sentence"),
+        "left",
+        "right",
     )
     sent_ids = F.array_sort(F.collect_set("sent_id"))
     return rows.groupBy("_id", "term").agg(
@@ -66,7 +100,7 @@ def term_statistics(lemmas: DataFrame) -> DataFrame:
         F.count("right").alias("n_right"),
         F.size(F.collect_set("right")).alias("d_right"),
         sent_ids.alias("sent_ids"),
-        F.sum(F.col("opens_sentence").cast("int")).alias("n_opened"),
+        F.sum(F.col("left").isNull().cast("int")).alias("n_opened"),
     )
 
 
@@ -95,13 +129,14 @@ def score_terms(stats: DataFrame) -> DataFrame:
     return scored.select("_id", "term", (s / (F.col("tf") * (1.0 + s))).alias("score"))
 
 
-def extract_keywords(lemmas: DataFrame, top: int = TOP_KEYWORDS) -> DataFrame:
+def extract_keywords(occurrences: DataFrame, top: int = TOP_KEYWORDS) -> DataFrame:
     """Best `top` terms per article: (_id, rank, term, score), rank from 1.
 
+    `occurrences` comes from `occurrences_from_arrays` or `occurrences_from_rows`.
     Ranking keeps only `top` rows per article, which Spark evaluates as a
     window group limit inside each partition.
     """
-    scored = score_terms(term_statistics(lemmas))
+    scored = score_terms(term_statistics(occurrences))
     best = Window.partitionBy("_id").orderBy(F.round("score", SCORE_DECIMALS), "term")
     return (
         scored.withColumn("rank", F.row_number().over(best))

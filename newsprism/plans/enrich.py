@@ -88,7 +88,7 @@ class Enrichment:
 
     @cached_property
     def keywords(self) -> DataFrame:
-        return kw.extract_keywords(self.lemmas)
+        return kw.extract_keywords(kw.occurrences_from_arrays(self.lemma_features.select("_id", "lemma_rows")))
 
     @cached_property
     def entity_rows(self) -> DataFrame:
@@ -108,18 +108,23 @@ class Enrichment:
 
     @cached_property
     def lemma_features(self) -> DataFrame:
-        """(_id, n_tokens, n_lemmas, n_known, lemmatizer, s): token and lemma counts, lemmas
-        the lexicon knows, the lemma array in (sent_id, pos) order and the lexicon weight
-        sum, in one aggregation over the token rows."""
+        """Per article, in one aggregation over the token rows: n_tokens, n_lemmas,
+        n_known (lemmas the lexicon knows), s (the lexicon weight sum), lemma_rows
+        ((sent_id, pos, lemma) structs sorted by position) and lemmatizer (the lemmas
+        in that order). An explicit exchange lets the output and the keyword branch
+        share one computation."""
         weighted = self.marked.join(self.resources.lexicon, self.marked["lemma"] == self.resources.lexicon["term"], "left")
         packed = F.when(F.col("lemma").isNotNull(), F.struct("sent_id", "pos", "lemma"))
-        return weighted.groupBy("_id").agg(
+        agg = weighted.groupBy("_id").agg(
             F.count(F.lit(1)).alias("n_tokens"),
             F.count("lemma").alias("n_lemmas"),
             F.count("weight").alias("n_known"),
-            F.transform(F.sort_array(F.collect_list(packed)), lambda s: s["lemma"]).alias("lemmatizer"),
+            F.sort_array(F.collect_list(packed)).alias("lemma_rows"),
             F.sum("weight").alias("s"),
         )
+        return agg.withColumn("lemmatizer", F.transform("lemma_rows", lambda r: r["lemma"])).repartition(
+            self.partitions, "_id"
+        )
 
     @cached_property
     def sentiment_sums(self) -> DataFrame:

@@ -73,6 +73,10 @@ def test_keywords_match_direct_evaluation(spark):
         for (_, a), (_, b) in zip(got[_id], expected):
             assert math.isclose(a, b, rel_tol=1e-9)
     assert all(len(v) <= 5 for v in got.values())
+    from newsprism.operators import keywords as kw
+
+    by_rows = sorted(tuple(r) for r in kw.extract_keywords(kw.occurrences_from_rows(e.lemmas)).collect())
+    assert by_rows == sorted(tuple(r) for r in e.keywords.collect())
 
 
 def test_article_without_lemmas_has_no_keywords(spark):
