@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from newsprism.operators import text_sql
+from newsprism.operators import feature_sql, text_sql
 
 _FILES = {
     "min_length_filter": "operators/min_length_filter.sql",
@@ -46,6 +46,26 @@ _CONSTANTS = {
     "lemma_document_frequency": text_sql.LEMMA_DOCUMENT_FREQUENCY_SQL,
     "lexicon_coverage": text_sql.LEXICON_COVERAGE_SQL,
     "site_sentiment_reading": text_sql.SITE_SENTIMENT_READING_SQL,
+    "extract_keywords": feature_sql.EXTRACT_KEYWORDS_SQL,
+    "departments_by_author": feature_sql.DEPARTMENTS_BY_AUTHOR_SQL,
+    "departments_by_extracted": feature_sql.DEPARTMENTS_BY_EXTRACTED_SQL,
+    "classify_departments": feature_sql.CLASSIFY_DEPARTMENTS_SQL,
+    "sentence_keyword_hits": feature_sql.SENTENCE_KEYWORD_HITS_SQL,
+    "top_sentences": feature_sql.TOP_SENTENCES_SQL,
+    "summarize": feature_sql.SUMMARIZE_SQL,
+    "summary_coverage": feature_sql.SUMMARY_COVERAGE_SQL,
+    "sentiment_by_department": feature_sql.SENTIMENT_BY_DEPARTMENT_SQL,
+    "department_daily_counts": feature_sql.DEPARTMENT_DAILY_COUNTS_SQL,
+    "site_department_share": feature_sql.SITE_DEPARTMENT_SHARE_SQL,
+    "top_keywords_per_department": feature_sql.TOP_KEYWORDS_PER_DEPARTMENT_SQL,
+    "keyword_trends_weekly": feature_sql.KEYWORD_TRENDS_WEEKLY_SQL,
+    "unmatched_author_keywords": feature_sql.UNMATCHED_AUTHOR_KEYWORDS_SQL,
+    "department_source_agreement": feature_sql.DEPARTMENT_SOURCE_AGREEMENT_SQL,
+    "keyword_agreement": feature_sql.KEYWORD_AGREEMENT_SQL,
+    "department_cooccurrence": feature_sql.DEPARTMENT_COOCCURRENCE_SQL,
+    "keyword_cooccurrence": feature_sql.KEYWORD_COOCCURRENCE_SQL,
+    "author_article_counts": feature_sql.AUTHOR_ARTICLE_COUNTS_SQL,
+    "most_negative_articles": feature_sql.MOST_NEGATIVE_ARTICLES_SQL,
 }
 
 TABLES = ["scraped_articles", "article_writes", "lexicon_lines", "taxonomy_json", "stop_words", "lemma_forms", "gazetteer"]
