@@ -66,6 +66,14 @@ _CONSTANTS = {
     "keyword_cooccurrence": feature_sql.KEYWORD_COOCCURRENCE_SQL,
     "author_article_counts": feature_sql.AUTHOR_ARTICLE_COUNTS_SQL,
     "most_negative_articles": feature_sql.MOST_NEGATIVE_ARTICLES_SQL,
+    "extract_entities": feature_sql.EXTRACT_ENTITIES_SQL,
+    "top_entities_per_site": feature_sql.TOP_ENTITIES_PER_SITE_SQL,
+    "entity_sentiment": feature_sql.ENTITY_SENTIMENT_SQL,
+    "entity_weekly_counts": feature_sql.ENTITY_WEEKLY_COUNTS_SQL,
+    "enrich_articles": feature_sql.ENRICH_ARTICLES_SQL,
+    "output_projection": feature_sql.OUTPUT_PROJECTION_SQL,
+    "attach_features": feature_sql.ATTACH_FEATURES_SQL,
+    "preprocess": feature_sql.PREPROCESS_SQL,
 }
 
 TABLES = ["scraped_articles", "article_writes", "lexicon_lines", "taxonomy_json", "stop_words", "lemma_forms", "gazetteer"]

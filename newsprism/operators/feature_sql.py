@@ -234,3 +234,93 @@ MOST_NEGATIVE_ARTICLES_SQL = _with(*_BASE, _LEXICON, _SCORES) + """
 SELECT news_site, CAST(rank AS INTEGER) AS rank, _id, sentiments, title FROM (
   SELECT *, row_number() OVER (PARTITION BY news_site ORDER BY sentiments, _id) AS rank FROM scores)
 WHERE rank <= 5"""
+
+
+_ENTITIES = """
+gaz AS (
+  SELECT DISTINCT phrase, label, string_split(phrase, ' ') AS words FROM gazetteer
+),
+entity_matches AS (
+  SELECT tl._id, tl.sent_id, CAST(r.i - 1 AS INTEGER) AS pos, len(g.words) AS n, g.phrase AS entity, g.label
+  FROM token_lists tl, range(1, len(tl.t) + 1) AS r(i), gaz g
+  WHERE tl.t[r.i] = g.words[1] AND tl.t[r.i:r.i + len(g.words) - 1] = g.words
+),
+spans AS (
+  SELECT DISTINCT _id, sent_id, pos, n FROM entity_matches
+),
+kept_spans AS (
+  SELECT s.* FROM spans s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM spans o
+    WHERE o._id = s._id AND o.sent_id = s.sent_id AND o.pos <= s.pos AND o.pos + o.n >= s.pos + s.n
+      AND (o.pos <> s.pos OR o.n <> s.n))
+),
+entities AS (
+  SELECT DISTINCT m._id, m.sent_id, m.pos, m.entity, m.label
+  FROM entity_matches m JOIN kept_spans k USING (_id, sent_id, pos, n)
+),
+entity_lists AS (
+  SELECT _id, list(entity ORDER BY sent_id, pos) AS entities
+  FROM (SELECT DISTINCT _id, sent_id, pos, entity FROM entities) GROUP BY _id
+)"""
+
+_ENRICHED = """
+lemma_lists AS (
+  SELECT _id, list(lemma ORDER BY sent_id, pos) AS lemmatizer FROM lemmas GROUP BY _id
+),
+token_counts AS (
+  SELECT _id, count(*) AS n FROM tokens GROUP BY _id
+),
+enriched AS (
+  SELECT e._id, e.text, coalesce(en.entities, []) AS entities, coalesce(ll.lemmatizer, []) AS lemmatizer,
+         s.sentiments, coalesce(k.kw, []) AS keywords_extracted, e.authors, e.crawl_time, e.long_url,
+         e.short_url, e.news_site, e.title, e.description, e.intro, e.keywords, e.published_time,
+         e.image_links, e.links, 0.5 * coalesce(tc.n, 0) AS read_time, c.departments, m.textsum
+  FROM eligible e
+  JOIN scores s USING (_id)
+  JOIN classified c USING (_id)
+  JOIN summaries m USING (_id)
+  LEFT JOIN entity_lists en USING (_id)
+  LEFT JOIN lemma_lists ll USING (_id)
+  LEFT JOIN keyword_lists k USING (_id)
+  LEFT JOIN token_counts tc USING (_id)
+)"""
+
+_ALL = (*_BASE, _LEXICON, _KEYWORDS, _TAXONOMY, _SUMMARY_PIECES, _HITS, _SCORES, _ENTITIES, _ENRICHED)
+
+EXTRACT_ENTITIES_SQL = _with(*_BASE, _ENTITIES) + "\nSELECT _id, sent_id, pos, entity, label FROM entities"
+
+TOP_ENTITIES_PER_SITE_SQL = _with(*_BASE, _ENTITIES) + """
+, counts AS (
+  SELECT e.news_site, x.entity, count(*) AS n_articles
+  FROM (SELECT DISTINCT _id, entity FROM entities) x JOIN eligible e USING (_id)
+  GROUP BY e.news_site, x.entity
+)
+SELECT news_site, CAST(rank AS INTEGER) AS rank, entity, n_articles FROM (
+  SELECT *, row_number() OVER (PARTITION BY news_site ORDER BY n_articles DESC, entity) AS rank FROM counts)
+WHERE rank <= 10"""
+
+ENTITY_SENTIMENT_SQL = _with(*_BASE, _LEXICON, _SCORES, _ENTITIES) + """
+SELECT x.entity, x.label, count(*) AS n_articles, avg(s.sentiments) AS avg_sentiment
+FROM (SELECT DISTINCT _id, entity, label FROM entities) x JOIN scores s USING (_id)
+GROUP BY x.entity, x.label"""
+
+ENTITY_WEEKLY_COUNTS_SQL = _with(*_BASE, _ENTITIES) + f"""
+SELECT x.entity, {_WEEK.format(c="e.crawl_time")} AS week, count(*) AS n_articles
+FROM (SELECT DISTINCT _id, entity FROM entities) x JOIN eligible e USING (_id)
+WHERE e.crawl_time IS NOT NULL
+GROUP BY x.entity, week"""
+
+ENRICH_ARTICLES_SQL = _with(*_ALL) + "\nSELECT * FROM enriched"
+
+OUTPUT_PROJECTION_SQL = _with(*_ALL) + """
+SELECT _id, text, entities, lemmatizer, sentiments AS sentimens, keywords_extracted, authors, crawl_time,
+       long_url, short_url, news_site, title, description, intro, keywords, published_time, image_links,
+       links, read_time, departments AS department, textsum AS textSum
+FROM enriched"""
+
+ATTACH_FEATURES_SQL = _with(*_ALL) + "\nSELECT _id, long_url, sentiments, read_time, departments, textsum FROM enriched"
+
+PREPROCESS_SQL = _with(*_ALL) + """
+SELECT e._id, coalesce(tc.n, 0) AS token_count, x.lemmatizer, x.keywords_extracted, x.entities
+FROM enriched x JOIN eligible e USING (_id) LEFT JOIN token_counts tc USING (_id)"""
