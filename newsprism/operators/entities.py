@@ -2,9 +2,10 @@
 
 A phrase matches where its space-separated words equal consecutive tokens of one
 sentence, exactly. Only tokens that occur somewhere in the gazetteer can be part
-of a match, so the token table is first cut down by a broadcast semi join; the
-n-gram windows then sort only those candidate tokens, per sentence, inside
-partitions already clustered by _id.
+of a match, so candidates are built only from those tokens. In the enrichment
+plan they arrive as a per-article array sorted by position (gathered in the same
+aggregation as the lemmas), and n-grams are read off adjacent array elements
+without a sort; `match_spans` does the same from a token table with windows.
 """
 
 from __future__ import annotations
@@ -42,6 +43,42 @@ def match_spans(tokens: DataFrame, gazetteer: DataFrame, vocab: DataFrame, max_w
     )
 
 
+def grams_from_arrays(vocab_arrays: DataFrame, max_words: int) -> DataFrame:
+    """Candidate n-grams (_id, sent_id, pos, n_words, gram) from sorted token arrays.
+
+    `vocab_arrays` has (_id, vocab_rows): the article's gazetteer-word tokens as
+    (sent_id, pos, token) structs sorted by (sent_id, pos). An n-gram starting at
+    element i uses elements i .. i+n-1 when they are consecutive positions of one
+    sentence.
+    """
+    arr = F.col("vocab_rows")
+
+    def gram(x, i, n):
+        ok = F.lit(True)
+        words = [x["token"]]
+        for k in range(1, n):
+            other = F.try_element_at(arr, i + 1 + k)
+            ok = ok & (other["sent_id"] == x["sent_id"]) & (other["pos"] == x["pos"] + k)
+            words.append(other["token"])
+        return F.when(
+            F.coalesce(ok, F.lit(False)),
+            F.struct(x["sent_id"].alias("sent_id"), x["pos"].alias("pos"), F.lit(n).alias("n_words"),
+                     F.concat_ws(" ", *words).alias("gram")),
+        )
+
+    grams = F.flatten(F.transform(arr, lambda x, i: F.array(*[gram(x, i, n) for n in range(1, max_words + 1)])))
+    return vocab_arrays.select("_id", F.explode(F.filter(grams, lambda g: g.isNotNull())).alias("g")).select(
+        "_id", "g.*"
+    )
+
+
+def match_grams(grams: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Candidate n-grams that are gazetteer phrases: (_id, sent_id, pos, n_words, entity, label)."""
+    return grams.join(gazetteer, grams["gram"] == gazetteer["phrase"], "inner").select(
+        "_id", "sent_id", "pos", grams["n_words"], F.col("phrase").alias("entity"), "label"
+    )
+
+
 def drop_contained(matches: DataFrame) -> DataFrame:
     """Drop matches whose token span lies inside a longer match of the same sentence.
 

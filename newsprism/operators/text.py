@@ -64,9 +64,12 @@ def lemmatize(token_rows: DataFrame, lemmas: DataFrame) -> DataFrame:
     )
 
 
-def marked_tokens(token_rows: DataFrame, stop_keys: DataFrame, lemmas: DataFrame) -> DataFrame:
+def marked_tokens(
+    token_rows: DataFrame, stop_keys: DataFrame, lemmas: DataFrame, vocab: DataFrame | None = None
+) -> DataFrame:
     """Every token with its lemma, or a null lemma when normalization or the stop
-    list removes it: (_id, sent_id, pos, token, lemma).
+    list removes it: (_id, sent_id, pos, token, lemma), plus `in_vocab` (the raw
+    token is a word of some gazetteer phrase) when `vocab` is given.
 
     This is normalization, stop-word removal and lemmatization in one narrow pass
     that keeps every token row, so a single aggregation can count tokens and
@@ -76,8 +79,13 @@ def marked_tokens(token_rows: DataFrame, stop_keys: DataFrame, lemmas: DataFrame
     norm = token_rows.select("_id", "sent_id", "pos", "token", tx.normalize_token(F.col("token")).alias("norm"))
     with_stop = norm.join(stop_keys, F.lower(norm["norm"]) == stop_keys["stop_key"], "left")
     with_lemma = with_stop.join(lemmas, with_stop["norm"] == lemmas["form"], "left")
+    extra = []
+    if vocab is not None:
+        with_lemma = with_lemma.join(vocab, with_lemma["token"] == vocab["gword"], "left")
+        extra = [F.col("gword").isNotNull().alias("in_vocab")]
     kept = (F.col("norm") != "") & F.col("stop_key").isNull()
     return with_lemma.select(
         "_id", "sent_id", "pos", "token",
         F.when(kept, F.coalesce(F.col("lemma"), F.col("norm"))).alias("lemma"),
+        *extra,
     )

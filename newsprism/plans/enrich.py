@@ -33,6 +33,20 @@ def empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and let every consumer read the result.
+
+    Consumers that select different columns of a shared intermediate get
+    different plans after column pruning, so Spark would recompute it for each.
+    A reliable checkpoint into the session's checkpoint directory computes it
+    once, cuts the lineage, survives the loss of executors and keeps the
+    partitioning by _id. Without a checkpoint directory the plan is returned as is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -79,7 +93,8 @@ class Enrichment:
     @cached_property
     def marked(self) -> DataFrame:
         """Tokens with their lemma (null for removed tokens)."""
-        return tx.marked_tokens(self.tokens, self.resources.stop_keys, self.resources.lemmas)
+        r = self.resources
+        return tx.marked_tokens(self.tokens, r.stop_keys, r.lemmas, r.gazetteer_vocab)
 
     @cached_property
     def lemmas(self) -> DataFrame:
@@ -92,8 +107,12 @@ class Enrichment:
 
     @cached_property
     def entity_rows(self) -> DataFrame:
+        """Kept gazetteer matches, from the gazetteer-word tokens gathered per article."""
         r = self.resources
-        return ent.extract_entities(self.tokens, r.gazetteer, r.gazetteer_vocab, r.max_phrase_words)
+        if r.max_phrase_words < 1:
+            return ent.extract_entities(self.tokens, r.gazetteer, r.gazetteer_vocab, r.max_phrase_words)
+        grams = ent.grams_from_arrays(self.lemma_features.select("_id", "vocab_rows"), r.max_phrase_words)
+        return ent.drop_contained(ent.match_grams(grams, r.gazetteer))
 
     @cached_property
     def summary_sentences(self) -> DataFrame:
@@ -110,9 +129,10 @@ class Enrichment:
     def lemma_features(self) -> DataFrame:
         """Per article, in one aggregation over the token rows: n_tokens, n_lemmas,
         n_known (lemmas the lexicon knows), s (the lexicon weight sum), lemma_rows
-        ((sent_id, pos, lemma) structs sorted by position) and lemmatizer (the lemmas
-        in that order). An explicit exchange lets the output and the keyword branch
-        share one computation."""
+        ((sent_id, pos, lemma) structs sorted by position), vocab_rows (the same for
+        tokens that are gazetteer words) and lemmatizer (the lemmas in order). It is
+        read by the output, the keyword branch and the entity branch, so it is
+        materialized once (see `materialize`)."""
         weighted = self.marked.join(self.resources.lexicon, self.marked["lemma"] == self.resources.lexicon["term"], "left")
         packed = F.when(F.col("lemma").isNotNull(), F.struct("sent_id", "pos", "lemma"))
         agg = weighted.groupBy("_id").agg(
@@ -120,11 +140,12 @@ class Enrichment:
             F.count("lemma").alias("n_lemmas"),
             F.count("weight").alias("n_known"),
             F.sort_array(F.collect_list(packed)).alias("lemma_rows"),
+            F.sort_array(F.collect_list(F.when(F.col("in_vocab"), F.struct("sent_id", "pos", "token")))).alias(
+                "vocab_rows"
+            ),
             F.sum("weight").alias("s"),
         )
-        return agg.withColumn("lemmatizer", F.transform("lemma_rows", lambda r: r["lemma"])).repartition(
-            self.partitions, "_id"
-        )
+        return materialize(agg.withColumn("lemmatizer", F.transform("lemma_rows", lambda r: r["lemma"])))
 
     @cached_property
     def sentiment_sums(self) -> DataFrame:

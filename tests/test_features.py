@@ -152,6 +152,10 @@ def test_entities_keep_longest_match_and_partial_overlaps(spark):
         (1, 4, "Anna", "PER"),
     ]
     assert e.entity_arrays.collect()[0].entities == ["Bad Tölz", "Ober Bad", "Bad Tölz", "Anna"]
+    from newsprism.operators import entities as ent
+
+    by_rows = ent.extract_entities(e.tokens, res.gazetteer, res.gazetteer_vocab, res.max_phrase_words)
+    assert sorted(map(tuple, by_rows.collect())) == sorted(map(tuple, e.entity_rows.collect()))
 
 
 def test_blank_article_enriches_to_neutral_defaults(spark):
