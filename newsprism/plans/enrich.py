@@ -1,13 +1,14 @@
 """The enrichment plan: raw articles in, enriched articles out.
 
 All text work is keyed by _id. The eligible articles are hash-partitioned by _id
-once; every derived table (sentences, tokens, lemmas, keywords, entities,
-summary sentences) is produced by narrow operators from that partitioning, and
-every per-article aggregate and join back on _id reuses it, so the plan has a
-single shuffle of the article text plus broadcasts of the size-checked
-dictionaries. Branches that read the same exchange share it at run time
-(Spark reuses identical exchanges), so the text is cut into tokens per branch
-but shuffled once.
+once and materialized; every derived table (sentences, tokens, lemmas,
+keywords, entities, summary sentences) is produced by narrow operators from
+that partitioning, and every per-article aggregate and join back on _id keeps
+it, so the article text is shuffled exactly once and the only other exchanges
+are broadcasts of the size-checked dictionaries and one small exchange of the
+keyword arrays. Tokens are computed once: the per-article aggregate of the
+token rows (lemmas, counts, sentiment weights, gazetteer-word tokens) is
+materialized and read by the output, keyword and entity branches.
 """
 
 from __future__ import annotations
@@ -66,8 +67,9 @@ class Enrichment:
     # --- article level -------------------------------------------------------
     @cached_property
     def eligible(self) -> DataFrame:
-        """Eligible articles, all raw columns, hash-partitioned by _id."""
-        return tx.eligible(self.articles).repartition(self.partitions, "_id")
+        """Eligible articles, all raw columns, hash-partitioned by _id and materialized:
+        the article text is shuffled exactly once, and every branch reads the result."""
+        return materialize(tx.eligible(self.articles).repartition(self.partitions, "_id"))
 
     @cached_property
     def texts(self) -> DataFrame:
@@ -121,9 +123,9 @@ class Enrichment:
     # --- per-article features ------------------------------------------------
     @cached_property
     def keyword_arrays(self) -> DataFrame:
-        """(_id, keywords_extracted), rank order; an explicit exchange so that the
-        keyword computation runs once for all the branches that read it."""
-        return kw.keyword_arrays(self.keywords).repartition(self.partitions, "_id")
+        """(_id, keywords_extracted) in rank order; materialized, since the output,
+        the classification and the summary all read it (at most five terms per article)."""
+        return materialize(kw.keyword_arrays(self.keywords))
 
     @cached_property
     def lemma_features(self) -> DataFrame:
