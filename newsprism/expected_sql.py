@@ -74,6 +74,7 @@ _CONSTANTS = {
     "output_projection": feature_sql.OUTPUT_PROJECTION_SQL,
     "attach_features": feature_sql.ATTACH_FEATURES_SQL,
     "preprocess": feature_sql.PREPROCESS_SQL,
+    "author_department_profile": feature_sql.AUTHOR_DEPARTMENT_PROFILE_SQL,
 }
 
 TABLES = ["scraped_articles", "article_writes", "lexicon_lines", "taxonomy_json", "stop_words", "lemma_forms", "gazetteer"]

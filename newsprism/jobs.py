@@ -201,6 +201,7 @@ department_cooccurrence = _report("department_cooccurrence")
 keyword_cooccurrence = _report("keyword_cooccurrence")
 approx_distinct_lemmas_by_site = _report("approx_distinct_lemmas_by_site")
 approx_read_time_quantiles = _report("approx_read_time_quantiles")
+author_department_profile = _report("author_department_profile")
 
 
 # --- the raw crawl ---------------------------------------------------------------

@@ -324,3 +324,13 @@ ATTACH_FEATURES_SQL = _with(*_ALL) + "\nSELECT _id, long_url, sentiments, read_t
 PREPROCESS_SQL = _with(*_ALL) + """
 SELECT e._id, coalesce(tc.n, 0) AS token_count, x.lemmatizer, x.keywords_extracted, x.entities
 FROM enriched x JOIN eligible e USING (_id) LEFT JOIN token_counts tc USING (_id)"""
+
+AUTHOR_DEPARTMENT_PROFILE_SQL = _with(*_BASE, _KEYWORDS, _TAXONOMY) + """
+, authors AS (
+  SELECT DISTINCT _id, a AS author FROM (SELECT _id, unnest(authors) AS a FROM eligible) WHERE a IS NOT NULL
+), totals AS (
+  SELECT author, count(*) AS n FROM authors GROUP BY author
+)
+SELECT a.author, d.department, count(*) AS n_articles, count(*) / max(t.n) AS share
+FROM authors a JOIN article_departments d USING (_id) JOIN totals t USING (author)
+GROUP BY a.author, d.department"""

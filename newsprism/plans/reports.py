@@ -293,3 +293,19 @@ def approx_read_time_quantiles(e: Enrichment, accuracy: int = 10_000) -> DataFra
         .agg(F.count(F.lit(1)).alias("n_articles"), q.alias("q"))
         .select("news_site", "n_articles", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+def author_department_profile(e: Enrichment) -> DataFrame:
+    """Departments each author writes for: articles per (author, department) and the
+    share of the author's eligible articles; an article may count in several
+    departments, so an author's shares may sum to more than 1."""
+    authors = e.eligible.select(
+        "_id", F.explode(F.array_distinct(F.filter("authors", lambda a: a.isNotNull()))).alias("author")
+    )
+    totals = authors.groupBy("author").agg(F.count(F.lit(1)).alias("author_articles"))
+    counts = authors.join(_article_departments(e), "_id").groupBy("author", "department").agg(
+        F.count(F.lit(1)).alias("n_articles")
+    )
+    return counts.join(totals, "author").select(
+        "author", "department", "n_articles", (F.col("n_articles") / F.col("author_articles")).alias("share")
+    )
