@@ -104,7 +104,7 @@ def test_incremental_run_twice_adds_nothing(spark, scratch):
     store_root = os.path.join(scratch, "store")
     first = inc.incremental_enrich(spark, arts, store_root, res, quarantine_dir=os.path.join(scratch, "q"))
     assert sorted(r._id for r in first.collect()) == ["a1", "a2"]
-    assert inc.incremental_enrich(spark, arts, store_root, res).count() == 0
+    assert inc.incremental_enrich(spark, arts, store_root, res, quarantine_dir=os.path.join(scratch, "q")).count() == 0
     q = spark.read.parquet(os.path.join(scratch, "q")).collect()
     assert [(r._id, r.reason) for r in q] == [("s1", "too_short")]
 
