@@ -50,3 +50,16 @@ def test_broadcast_only_within_the_checked_size(spark):
     big = spark.range(1000).withColumnRenamed("id", "k")
     assert "broadcast" in bounded_broadcast(small, limit=100)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in bounded_broadcast(big, limit=100)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from newsprism.plans.enrich import Enrichment
+    from newsprism.sources.resources import Resources
+
+    d = str(data_root / "sf0.001")
+    arts = jobs.load_articles(spark, d)
+    res = Resources.load(spark, d)
+    cols = ["_id", "lemmatizer", "keywords_extracted", "entities", "sentiments", "read_time", "departments", "textsum"]
+    a = sorted(map(tuple, Enrichment(arts, res, partitions=3).enriched.select(cols).collect()))
+    b = sorted(map(tuple, Enrichment(arts.repartition(5), res, partitions=11).enriched.select(cols).collect()))
+    assert a == b and len(a) > 0
