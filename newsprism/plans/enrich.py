@@ -5,10 +5,11 @@ once and materialized; every derived table (sentences, tokens, lemmas,
 keywords, entities, summary sentences) is produced by narrow operators from
 that partitioning, and every per-article aggregate and join back on _id keeps
 it, so the article text is shuffled exactly once and the only other exchanges
-are broadcasts of the size-checked dictionaries and one small exchange of the
-keyword arrays. Tokens are computed once: the per-article aggregate of the
-token rows (lemmas, counts, sentiment weights, gazetteer-word tokens) is
-materialized and read by the output, keyword and entity branches.
+are broadcasts of the size-checked dictionaries. Tokens are computed once: the
+per-article aggregate of the token rows (lemmas, counts, sentiment weights,
+gazetteer-word tokens) is materialized and read by the output, keyword and
+entity branches, and so are the keyword arrays, which the output, the
+classification and the summary read.
 """
 
 from __future__ import annotations
