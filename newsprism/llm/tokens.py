@@ -27,8 +27,8 @@ from newsprism.llm.words import text_slices
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-SEGMENT_IDS = 4_000_000
-_CACHED_PIECES = 1_000_000
+SEGMENT_IDS = 3_000_000
+_CACHED_PIECES = 500_000
 _LINES = 4096
 
 # White space as Unicode defines it; Python's \s also holds four control characters.

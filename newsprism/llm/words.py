@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_500_000
 """Text handled at once; a longer single text is handled alone and whole."""
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
