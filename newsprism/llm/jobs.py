@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.llm.contamination import contamination
+from newsprism.llm.fuzzy_lines import without_fuzzy_repeats
 from newsprism.llm.language import identified, learn_languages
 from newsprism.llm.mixing import cycled_weights, mixture
+from newsprism.llm.page_text import main_texts
 from newsprism.llm.quality_model import learn_quality, scored
 from newsprism.llm.quality_rules import judged
+from newsprism.llm.repeats import without_repeats
 from newsprism.llm.simhash import near_copies
 from newsprism.llm.tokens import read_token_store, write_token_store
 from newsprism.sources.shared import shared_dir
@@ -36,6 +39,13 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document earlier documents already have, and a digest of the rest."""
+    return without_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return judged(table(spark, data_dir, "documents"))
@@ -54,6 +64,11 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def remove_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that stand earlier in the corpus, equal or nearly so."""
+    return without_fuzzy_repeats(table(spark, data_dir, "documents"))
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score of every document, learnt without the held-out fifth."""
     docs = table(spark, data_dir, "documents")
@@ -84,6 +99,12 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = main_texts(table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def tokenized(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write `docs` as token ids into a new folder beside the checkpoints, and list them as read from there."""
     path = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
