@@ -8,9 +8,12 @@ distinctness test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsprism.operators.components import connected_components
+from newsprism.sources.shared import materialized
+
 from newsprism.functions import text as tx
 
 NULL_TEXT = "null_text"
@@ -104,41 +107,24 @@ def crawl_lag_by_site(articles: DataFrame) -> DataFrame:
     )
 
 
-def url_clusters(articles: DataFrame, checkpoint_dir: str | None = None, max_rounds: int = 100) -> DataFrame:
-    """Connected components of rows linked by a shared long_url or short_url.
+def url_clusters(articles: DataFrame) -> DataFrame:
+    """Rows linked, directly or through others, by a shared long_url or short_url.
 
-    Min-label propagation on the bipartite graph of ids and URLs: each round, a
-    URL takes the smallest label among its ids and each id the smallest label
-    among its URLs. Both steps are grouped aggregations (hot URLs pre-aggregate
-    map-side), labels only decrease, and the loop ends when no label changes;
-    the number of rounds grows with the graph's diameter, not its size. Each
-    round's labels are checkpointed to cut lineage.
+    Each URL links its rows to the smallest _id among them, so a URL held by many rows
+    gives one link per row; the connected components of these links are the clusters.
 
-    Returns (_id, cluster_id, cluster_size) for clusters of two or more ids.
+    Returns (_id, cluster_id, cluster_size) for clusters of two or more ids; cluster_id
+    is the smallest _id.
     """
-    spark: SparkSession = articles.sparkSession
-    if checkpoint_dir:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    edges = (
+    urls = materialized(
         articles.select("_id", F.concat(F.lit("L"), F.col("long_url")).alias("url"))
         .unionByName(articles.select("_id", F.concat(F.lit("S"), F.col("short_url")).alias("url")))
         .where(F.col("url").isNotNull())
-        .distinct()
-    ).checkpoint()
-    labels = edges.select("_id").distinct().withColumn("label", F.col("_id")).checkpoint()
-    for _ in range(max_rounds):
-        url_label = edges.join(labels, "_id").groupBy("url").agg(F.min("label").alias("ul"))
-        proposed = edges.join(url_label, "url").groupBy("_id").agg(F.min("ul").alias("nl"))
-        nxt = labels.join(proposed, "_id", "left").select(
-            "_id", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("changed")
-        ).checkpoint()
-        changed = nxt.where(F.col("changed")).limit(1).count() > 0
-        labels = nxt.select("_id", "label")
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("cluster_size") >= 2)
-        .select("_id", F.col("label").alias("cluster_id"), "cluster_size")
+    )
+    first = urls.groupBy("url").agg(F.min("_id").alias("a"))
+    links = urls.join(first, "url").select("a", F.col("_id").alias("b"))
+    clusters = connected_components(links)
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "component").select(
+        F.col("node").alias("_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )

@@ -74,21 +74,23 @@ def lexicon_conflicts(lines: DataFrame) -> DataFrame:
 def taxonomy_ingest(taxonomy_json: DataFrame) -> DataFrame:
     """One row per distinct (department, term) over all taxonomy documents.
 
-    Bodies are parsed in FAILFAST mode, so malformed JSON, or an object whose
-    values are not lists of strings, fails the job instead of vanishing.
+    A body that is not a JSON object whose values are all lists of strings fails the
+    job: malformed JSON, other values, and numbers, objects or nulls in a list.
     """
-    parsed = taxonomy_json.select(
-        F.from_json("body", TAXONOMY_TYPE, {"mode": "FAILFAST"}).alias("m")
-    )
-    checked = parsed.select(
-        F.when(F.col("m").isNull(), F.raise_error(F.lit("taxonomy body is not a JSON object")))
-        .otherwise(F.col("m"))
-        .alias("m")
+    checked = taxonomy_json.select(
+        F.from_json("body", TAXONOMY_TYPE, {"mode": "FAILFAST"}).alias("m"),
+        F.expr("variant_get(parse_json(body), '$', 'map<string,variant>')").alias("raw"),
     )
+    typed = F.forall(F.map_values("raw"), lambda v: F.coalesce(F.schema_of_variant(v), F.lit("")).isin("ARRAY<STRING>", "ARRAY<VOID>"))
+    whole = F.forall(F.map_values("m"), lambda terms: terms.isNotNull() & ~F.exists(terms, lambda t: t.isNull()))
     return (
-        checked.select(F.explode("m").alias("department", "terms"))
+        checked.select(
+            F.when(F.coalesce(typed & whole, F.lit(False)), F.col("m"))
+            .otherwise(F.raise_error(F.lit("taxonomy body is not a JSON object of string lists")))
+            .alias("m")
+        )
+        .select(F.explode("m").alias("department", "terms"))
         .select("department", F.explode("terms").alias("term"))
-        .where(F.col("term").isNotNull())
         .distinct()
     )
 

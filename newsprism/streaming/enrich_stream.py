@@ -4,16 +4,20 @@ Crawled articles arrive as files; the stream reads them with the declared raw
 schema. Enrichment needs per-article ranking windows, which Spark rejects on
 streaming plans, so each micro-batch is enriched as a static DataFrame inside
 `foreachBatch`. Delivery is at least once: a micro-batch replayed after a
-failure carries the same epoch id, and the store append is tagged with it, so
-the replay is recognised and writes nothing twice. Progress survives a stop in
-the query's checkpoint location.
+failure carries the same query id and epoch, and the store append is tagged with
+both, so the replay is recognised and writes nothing twice. A new checkpoint location is a new
+query with an id of its own. Progress survives a stop in the checkpoint location.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newsprism.functions.text import is_eligible
 from newsprism.operators import text as tx
@@ -21,74 +25,97 @@ from newsprism.plans.enrich import Enrichment
 from newsprism.plans.reports import utc_day
 from newsprism.schema import DERIVED_FIELDS, ENRICHED_COLUMNS, RAW_FIELDS, RAW_SCHEMA
 from newsprism.sources.resources import Resources
-from newsprism.sources.store import Store
+from newsprism.sources.store import Files, Store
 
 
 def read_article_stream(
-    spark: SparkSession, directory: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream of crawled articles from the Parquet files arriving in `directory`.
+    """Stream of crawled articles from `path`: a folder of Parquet files, or a single file.
 
-    The schema is declared, as a streaming source requires; `file_glob` restricts
-    the stream to matching file names, and `max_files_per_trigger` bounds the
-    size of each micro-batch.
+    The schema is declared, as a streaming source requires; `max_files_per_trigger`
+    bounds the size of each micro-batch.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(directory)
+    if Files(spark).is_file(path):
+        # a stream watches folders, so it watches this file's folder for its name
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or ".")
+    return reader.parquet(path)
+
+
+def _start(writer: DataStreamWriter, write_batch: Callable[[DataFrame, str, int], None]) -> StreamingQuery:
+    """Start a query whose batches get (rows, query id, epoch); the id stays with the checkpoint."""
+    query_id: Future[str] = Future()
+    query = writer.foreachBatch(lambda batch, epoch: write_batch(batch, query_id.result(), epoch)).start()
+    query_id.set_result(query.id.replace("-", ""))
+    return query
 
 
-def _run(query) -> None:
+def _finish(query: StreamingQuery) -> str:
+    """Let a query that stops by itself end; its id."""
     try:
-        query.processAllAvailable()
+        query.awaitTermination()
     finally:
         query.stop()
+    return query.id.replace("-", "")
 
 
-def stream_enrich(
+def start_enrichment(
     spark: SparkSession,
     articles_dir: str,
     store_root: str,
     resources_dir: str,
     checkpoint: str,
     stream_name: str = "enrich",
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> DataFrame:
-    """Enrich new articles as they arrive, skipping ids already in the store.
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start enriching new articles as they arrive, skipping ids already in the store.
 
     Each micro-batch: eligible rows whose _id the store lacks are enriched and
-    appended as one batch tagged `<stream_name>-e<epoch>`. With `available_now`
-    the query processes what has arrived and stops; restarting it with the same
-    checkpoint resumes after the last committed micro-batch. Returns every row
-    this stream has written to the store.
+    appended as one batch tagged `<stream_name>-<query id>-e<epoch>`. The query runs
+    until it is stopped; with `available_now` it ends with what has arrived.
     """
     resources = Resources.load(spark, resources_dir)
     store = Store(spark, store_root)
 
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        tag = f"{stream_name}-e{epoch}"
+    def write_batch(batch: DataFrame, query_id: str, epoch: int) -> None:
+        tag = f"{stream_name}-{query_id}-e{epoch}"
         if store.batch_for_tag(tag) is not None:
             return
         fresh = tx.eligible(batch).join(store.ids(), "_id", "left_anti")
         if not fresh.select("_id").isEmpty():
             store.append(Enrichment(fresh, resources).enriched, tag=tag)
 
-    stream = read_article_stream(spark, articles_dir, file_glob, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    _run(query)
-    return stream_rows(store, stream_name)
+    writer = read_article_stream(spark, articles_dir, max_files_per_trigger).writeStream
+    writer = writer.option("checkpointLocation", checkpoint)
+    return _start(writer.trigger(availableNow=True) if available_now else writer, write_batch)
+
+
+def stream_enrich(
+    spark: SparkSession,
+    articles_dir: str,
+    store_root: str,
+    resources_dir: str,
+    checkpoint: str,
+    stream_name: str = "enrich",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Enrich what has arrived, and return every row this stream has written to the store.
+
+    Run again with the same checkpoint, it resumes after the last committed micro-batch.
+    """
+    args = (spark, articles_dir, store_root, resources_dir, checkpoint, stream_name, max_files_per_trigger)
+    _finish(start_enrichment(*args, available_now=True))
+    return stream_rows(Store(spark, store_root), stream_name)
 
 
 def stream_rows(store: Store, stream_name: str) -> DataFrame:
     """Rows a named stream has written, one per _id."""
-    paths = [p for _, t, p in store.batches() if t and t.startswith(f"{stream_name}-e")]
+    paths = [p for _, t, p in store.batches() if t and t.startswith(f"{stream_name}-")]
     if not paths:
         return store.spark.createDataFrame([], _enriched_schema(store.spark))
     return store.batch_rows(paths, ENRICHED_COLUMNS)
@@ -105,7 +132,6 @@ def stream_department_counts(
     resources_dir: str,
     table_root: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running per-department article counts over a stream of crawled articles.
@@ -117,21 +143,16 @@ def stream_department_counts(
     """
     resources = Resources.load(spark, resources_dir)
 
-    def write_batch(batch: DataFrame, epoch: int) -> None:
+    def write_batch(batch: DataFrame, query_id: str, epoch: int) -> None:
         e = Enrichment(tx.eligible(batch), resources)
         e.departments.select("_id", F.explode("departments").alias("department")).write.mode("overwrite").parquet(
-            f"{table_root}/epoch-{epoch:020d}"
+            f"{table_root}/{query_id}/epoch-{epoch:020d}"
         )
 
-    stream = read_article_stream(spark, articles_dir, file_glob, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    assigned = spark.read.schema("_id string, department string").parquet(f"{table_root}/epoch-*")
+    stream = read_article_stream(spark, articles_dir, max_files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query_id = _finish(_start(writer, write_batch))
+    assigned = spark.read.schema("_id string, department string").parquet(f"{table_root}/{query_id}/epoch-*")
     return assigned.distinct().groupBy("department").agg(F.count(F.lit(1)).alias("n_articles"))
 
 
@@ -140,7 +161,6 @@ def stream_site_daily_counts(
     articles_dir: str,
     table_root: str,
     checkpoint: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running counts of crawled and eligible rows per (news_site, UTC crawl day).
@@ -151,27 +171,21 @@ def stream_site_daily_counts(
     per group. State and progress live in the checkpoint, so a restart resumes
     without losing or repeating rows.
     """
-    stream = read_article_stream(spark, articles_dir, file_glob, max_files_per_trigger)
+    stream = read_article_stream(spark, articles_dir, max_files_per_trigger)
     counts = stream.groupBy("news_site", utc_day("crawl_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.coalesce(is_eligible("text"), F.lit(False)), 1)).alias("n_eligible"),
     )
 
-    def write_batch(batch: DataFrame, epoch: int) -> None:
+    def write_batch(batch: DataFrame, query_id: str, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
-            f"{table_root}/epoch-{epoch:020d}"
+            f"{table_root}/{query_id}/epoch-{epoch:020d}"
         )
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query_id = _finish(_start(writer, write_batch))
     updates = spark.read.schema("news_site string, day date, n_rows bigint, n_eligible bigint, epoch bigint").parquet(
-        f"{table_root}/epoch-*"
+        f"{table_root}/{query_id}/epoch-*"
     )
     latest = F.struct("epoch", "n_rows", "n_eligible")
     return (
@@ -181,4 +195,4 @@ def stream_site_daily_counts(
     )
 
 
-__all__ = ["stream_enrich", "stream_department_counts", "stream_site_daily_counts", "read_article_stream"]
+__all__ = ["start_enrichment", "stream_enrich", "stream_department_counts", "stream_site_daily_counts", "read_article_stream"]

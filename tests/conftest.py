@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("newsprism-tests")
@@ -18,13 +19,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", base)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.sparkContext.setCheckpointDir(base)
-        session.conf.set("spark.checkpoint.dir", base)
     yield session
 
 

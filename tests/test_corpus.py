@@ -106,3 +106,12 @@ def test_near_duplicates_match_exact_jaccard(spark):
             assert (x, y) not in got, (x, y, sim)
         if (x, y) in got:
             assert abs(got[(x, y)] - sim) <= 0.05
+
+
+def test_a_chain_of_150_articles_is_one_cluster(spark):
+    rows = [article(f"{i:04d}", "t", long_url=f"u{i}", short_url=f"u{i + 1}") for i in range(150)]
+    for r in rows[1::2]:
+        r["long_url"], r["short_url"] = r["short_url"], r["long_url"]
+    got = corpus.url_clusters(articles_df(spark, rows)).collect()
+    assert {r._id for r in got} == {r["_id"] for r in rows}
+    assert {(r.cluster_id, r.cluster_size) for r in got} == {("0000", 150)}

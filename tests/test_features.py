@@ -178,3 +178,14 @@ def test_one_row_per_id_even_when_urls_repeat(spark):
     out = Enrichment(articles_df(spark, rows), res).enriched
     assert sorted(r._id for r in out.collect()) == ["a", "b", "c"]
     assert out.where(F.col("departments").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("body", ['{"A": [1]}', '{"A": ["a", 1]}', '{"A": [{"x": 2}]}', '{"A": null}', '{"A": [null]}', '{"A": ["a", null]}', '["a"]'])
+def test_taxonomy_rejects_what_is_not_a_list_of_strings(spark, body):
+    with pytest.raises(Exception):
+        rs.taxonomy_ingest(spark.createDataFrame([("t", body)], "source string, body string")).collect()
+
+
+def test_taxonomy_accepts_a_department_without_terms(spark):
+    got = rs.taxonomy_ingest(spark.createDataFrame([("t", '{"A": [], "B": ["b", "b"]}')], "source string, body string"))
+    assert [tuple(r) for r in got.collect()] == [("B", "b")]

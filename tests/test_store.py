@@ -147,3 +147,47 @@ def test_upsert_keeps_stored_values_for_null_fields(spark, scratch):
     a1 = view.where(F.col("_id") == "a1").collect()[0]
     assert a1.intro == "kept" and a1.textsum is not None
     assert set(view.columns) == {"_id", *STORE_FIELD_NAMES, "last_written_at"}
+
+
+def test_batches_that_come_after_a_snapshot_are_read_whatever_their_number(spark, scratch):
+    store = Store(spark, scratch)
+    rows = spark.createDataFrame([("a", "x")], "_id string, title string")
+    store.append(rows)
+    other = Store(spark, scratch)
+    claimed = store.claim_batch_id()
+    assert claimed != other.claim_batch_id()
+    store.compact()
+    # a writer that claimed its id before the snapshot commits only now
+    late = spark.createDataFrame([log_row("late", claimed, 0, title="l")], LOG_SCHEMA)
+    late.write.parquet(f"{scratch}/log/batch-{claimed:020d}")
+    store.import_log(spark.createDataFrame([log_row("imported", 1, 0, title="i")], LOG_SCHEMA))
+    assert {r._id for r in store.ids().collect()} == {"a", "late", "imported"}
+    store.compact()
+    assert {r._id for r in store.ids().collect()} == {"a", "late", "imported"}
+
+
+def test_an_append_is_later_than_writes_from_a_clock_ahead(spark, scratch):
+    store = Store(spark, scratch)
+    ahead = dt.datetime(2199, 1, 1, tzinfo=dt.timezone.utc)
+    store.append(spark.createDataFrame([("a", "old")], "_id string, title string"), written_at=ahead)
+    store.append(spark.createDataFrame([("a", "new")], "_id string, title string"))
+    assert [r.title for r in store.view().collect()] == ["new"]
+
+
+def test_a_new_checkpoint_on_a_used_store_writes_what_is_new(spark, scratch):
+    src, res = os.path.join(scratch, "articles.parquet"), _resources_dir(spark, os.path.join(scratch, "res"))
+    root = os.path.join(scratch, "store")
+    articles_df(spark, ROWS[:1]).write.parquet(src)
+    stream.stream_enrich(spark, src, root, res, os.path.join(scratch, "first"))
+    articles_df(spark, ROWS[1:]).write.mode("append").parquet(src)
+    rows = stream.stream_enrich(spark, src, root, res, os.path.join(scratch, "second"))
+    assert sorted(r._id for r in rows.collect()) == ["a1", "a2"]
+
+
+def test_a_stream_reads_a_table_that_is_a_single_file(spark, scratch):
+    folder = os.path.join(scratch, "folder")
+    articles_df(spark, ROWS).coalesce(1).write.parquet(folder)
+    (name,) = (n for n in os.listdir(folder) if n.startswith("part-"))
+    args = dict(table_root=os.path.join(scratch, "days"), checkpoint=os.path.join(scratch, "c"))
+    got = stream.stream_site_daily_counts(spark, os.path.join(folder, name), **args)
+    assert sum(r.n_rows for r in got.collect()) == len(ROWS)
