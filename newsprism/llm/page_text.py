@@ -26,6 +26,7 @@ ASIDE_WORDS = frozenset(
     "sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset(("article", "main"))
+_WHOLE = frozenset(("html", "body"))
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
@@ -70,7 +71,7 @@ def blocks(page: str) -> tuple[list[Block], dict[int, set[int]]]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            nodes = tuple(dict.fromkeys(e.node for e in stack[1:] if e.tag not in INLINE))
+            nodes = tuple(dict.fromkeys(e.node for e in stack[1:] if e.tag not in INLINE and e.tag not in _WHOLE))
             found.append(Block(words, nodes, stack[-1].aside, stack[-1].main))
 
     def close(at: int) -> None:
@@ -178,7 +179,8 @@ def main_text(page: str, low: frozenset[int] = frozenset()) -> str:
 
 
 def _host() -> Column:
-    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[^/]*//([^/?#]*)", 1))
+    """A hash of the host's name, which is shorter than most names."""
+    return F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[^/]*//([^/?#]*)", 1)))
 
 
 def branch_importance(rows: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -201,9 +203,9 @@ def branch_importance(rows: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
                     out[0].append(host)
                     out[1].append(node)
                     out[2].append(what)
-            yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.string()), *(pa.array(x, pa.int64()) for x in out[1:])], ["host", "node", "what"])
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in out], ["host", "node", "what"])
 
-    seen = rows.select("host", "html").mapInArrow(run, "host string, node long, what long")
+    seen = rows.select("host", "html").mapInArrow(run, "host long, node long, what long")
     counts = seen.groupBy("host", "node", "what").agg(F.count("*").alias("pages"))
     sites = counts.where("node = -1").select("host", F.col("pages").alias("all_pages")).where(F.col("all_pages") >= min_pages)
     return (
