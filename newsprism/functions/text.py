@@ -82,6 +82,11 @@ def token_array(sentence: Column) -> Column:
     return F.regexp_extract_all(sentence, F.lit(TOKEN_PATTERN), 0)
 
 
+def token_count(text: Column | str) -> Column:
+    """Tokens of a whole text. No token holds whitespace, so cutting sentences first would not change it."""
+    return F.regexp_count(text, F.lit(TOKEN_PATTERN))
+
+
 def normalize_token(token: Column) -> Column:
     """Keep only letters and marks; case is kept."""
     return F.regexp_replace(token, NOT_LETTER_OR_MARK, "")

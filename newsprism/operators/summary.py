@@ -4,8 +4,8 @@ Sentences are cut with the summary boundary rule (abbreviation guards, "!" never
 ends a sentence), words are the sentence's whitespace runs after deleting six
 punctuation marks, and a hit is a word whose lower case is one of the
 article's extracted keywords. The keyword array (at most five terms) is joined
-to the sentence rows by _id, so hits are a row-local array filter; ranking
-is a per-article window with a group limit of three.
+by _id, and sentences are scored and ranked inside the article's row;
+`sentence_keyword_hits` and `top_sentences` give the same as one row per sentence.
 """
 
 from __future__ import annotations
@@ -53,19 +53,22 @@ def top_sentences(hit_rows: DataFrame, top: int = SUMMARY_SENTENCES) -> DataFram
     )
 
 
-def summary_strings(top_rows: DataFrame) -> DataFrame:
-    """(_id, textsum): chosen sentences joined by one space in rank order."""
-    packed = F.struct("rank", "sentence")
-    return top_rows.groupBy("_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(packed)), lambda s: s["sentence"]), " ").alias(
-            "textsum"
-        )
-    )
+def with_summary(articles: DataFrame) -> DataFrame:
+    """Articles (text, keywords_extracted, ...) with `textsum`, "" when no sentence has a hit.
+
+    The sentences are ranked inside the article's own row, so nothing is shuffled.
+    """
+    keywords = F.coalesce("keywords_extracted", F.array().cast("array<string>"))
+
+    def scored(sentence, i):
+        hits = F.size(F.filter(tx.summary_words(sentence), lambda w: F.array_contains(keywords, F.lower(w))))
+        return F.struct((-hits).alias("order"), i.alias("sent_id"), sentence.alias("sentence"))
+
+    with_hits = F.filter(F.transform(tx.summary_pieces(F.col("text")), scored), lambda s: s["order"] < 0)
+    best = F.slice(F.sort_array(with_hits), 1, SUMMARY_SENTENCES)
+    return articles.withColumn("textsum", F.array_join(F.transform(best, lambda s: s["sentence"]), " "))
 
 
 def summarize(articles: DataFrame, keyword_arrays: DataFrame) -> DataFrame:
-    """(_id, textsum) for every article; "" when no sentence has a hit."""
-    chosen = summary_strings(top_sentences(sentence_keyword_hits(summary_sentences(articles), keyword_arrays)))
-    return articles.select("_id").join(chosen, "_id", "left").select(
-        "_id", F.coalesce("textsum", F.lit("")).alias("textsum")
-    )
+    """(_id, textsum) for every article."""
+    return with_summary(articles.select("_id", "text").join(keyword_arrays, "_id", "left")).select("_id", "textsum")

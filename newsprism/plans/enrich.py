@@ -1,15 +1,11 @@
 """The enrichment plan: raw articles in, enriched articles out.
 
-All text work is keyed by _id. The eligible articles are hash-partitioned by _id
-once and materialized; every derived table (sentences, tokens, lemmas,
-keywords, entities, summary sentences) is produced by narrow operators from
-that partitioning, and every per-article aggregate and join back on _id keeps
-it, so the article text is shuffled exactly once and the only other exchanges
-are broadcasts of the size-checked dictionaries. Tokens are computed once: the
-per-article aggregate of the token rows (lemmas, counts, sentiment weights,
-gazetteer-word tokens) is materialized and read by the output, keyword and
-entity branches, and so are the keyword arrays, which the output, the
-classification and the summary read.
+Only _id and text are partitioned by _id for the text stages; sentences, tokens
+and the lookups in dictionaries (broadcast after a check of their size) then stay
+in place, as does gathering tokens into one row of features per article. That
+row is materialized, since the output, the keywords and the entities all read
+it. The finished features are joined back to the articles once by _id. Raw
+articles are never copied.
 """
 
 from __future__ import annotations
@@ -19,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsprism.functions.text import token_count
 from newsprism.operators import departments as dep
 from newsprism.operators import entities as ent
 from newsprism.operators import keywords as kw
@@ -29,7 +26,6 @@ from newsprism.schema import ENRICHED_COLUMNS, LEGACY_NAMES, RAW_COLUMNS
 from newsprism.sources.resources import Resources
 
 
-
 def empty_strings() -> Column:
     """An empty array<string> literal."""
     return F.array().cast("array<string>")
@@ -41,18 +37,13 @@ def materialize(df: DataFrame) -> DataFrame:
     Consumers that select different columns of a shared intermediate get
     different plans after column pruning, so Spark would recompute it for each.
     A reliable checkpoint into the session's checkpoint directory computes it
-    once, cuts the lineage, survives the loss of executors and keeps the
-    partitioning by _id. Without a checkpoint directory the plan is returned as is.
+    once, cuts the lineage and survives the loss of executors. Without a checkpoint directory the plan is returned as is.
     """
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         return df
     return df.checkpoint(eager=True)
 
 
-def default_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class Enrichment:
     """Lazily built, shared stages of one enrichment over a set of articles.
 
@@ -60,21 +51,22 @@ class Enrichment:
     on each other, so queries that need several stages share one consistent plan.
     """
 
-    def __init__(self, articles: DataFrame, resources: Resources, partitions: int | None = None):
+    def __init__(self, articles: DataFrame, resources: Resources):
         self.articles = articles
         self.resources = resources
-        self.partitions = partitions or default_partitions(articles)
 
     # --- article level -------------------------------------------------------
     @cached_property
     def eligible(self) -> DataFrame:
-        """Eligible articles, all raw columns, hash-partitioned by _id and materialized:
-        the article text is shuffled exactly once, and every branch reads the result."""
-        return materialize(tx.eligible(self.articles).repartition(self.partitions, "_id"))
+        """Eligible articles, all raw columns; every branch reads only the columns it needs."""
+        return tx.eligible(self.articles)
 
     @cached_property
     def texts(self) -> DataFrame:
-        return self.eligible.select("_id", "text")
+        """(_id, text) by _id: the text moves before it is cut into tokens, so that they,
+        being larger, need not move, and few large input files still give every core work."""
+        partitions = int(self.articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.eligible.select("_id", "text").repartition(partitions, "_id")
 
     # --- token level ---------------------------------------------------------
     @cached_property
@@ -132,10 +124,9 @@ class Enrichment:
     def lemma_features(self) -> DataFrame:
         """Per article, in one aggregation over the token rows: n_tokens, n_lemmas,
         n_known (lemmas the lexicon knows), s (the lexicon weight sum), lemma_rows
-        ((sent_id, pos, lemma) structs sorted by position), vocab_rows (the same for
-        tokens that are gazetteer words) and lemmatizer (the lemmas in order). It is
-        read by the output, the keyword branch and the entity branch, so it is
-        materialized once (see `materialize`)."""
+        ((sent_id, pos, lemma) structs sorted by position) and vocab_rows (the same for
+        tokens that are gazetteer words). It is read by the output, the keyword branch
+        and the entity branch, so it is materialized once (see `materialize`)."""
         weighted = self.marked.join(self.resources.lexicon, self.marked["lemma"] == self.resources.lexicon["term"], "left")
         packed = F.when(F.col("lemma").isNotNull(), F.struct("sent_id", "pos", "lemma"))
         agg = weighted.groupBy("_id").agg(
@@ -148,7 +139,7 @@ class Enrichment:
             ),
             F.sum("weight").alias("s"),
         )
-        return materialize(agg.withColumn("lemmatizer", F.transform("lemma_rows", lambda r: r["lemma"])))
+        return materialize(agg).withColumn("lemmatizer", F.transform("lemma_rows", lambda r: r["lemma"]))
 
     @cached_property
     def sentiment_sums(self) -> DataFrame:
@@ -166,9 +157,7 @@ class Enrichment:
     @cached_property
     def read_times(self) -> DataFrame:
         """(_id, read_time)."""
-        return self.texts.select("_id").join(self.lemma_features, "_id", "left").select(
-            "_id", sen.read_time(F.col("n_tokens")).alias("read_time")
-        )
+        return self.eligible.select("_id", sen.read_time(token_count("text")).alias("read_time"))
 
     @cached_property
     def entity_arrays(self) -> DataFrame:
@@ -212,15 +201,12 @@ class Enrichment:
     @cached_property
     def enriched(self) -> DataFrame:
         """The 14 raw columns plus the seven derived ones, one row per eligible article."""
-        joined = (
-            self.eligible.drop("text")
-            .join(self.texts, "_id", "inner")
-            .join(self.lemma_features, "_id", "left")
+        features = (
+            self.departments.join(self.lemma_features, "_id", "left")
             .join(self.keyword_arrays, "_id", "left")
             .join(self.entity_arrays, "_id", "left")
-            .join(self.departments, "_id", "left")
-            .join(self.summaries, "_id", "left")
         )
+        joined = summ.with_summary(self.eligible.join(features, "_id", "left"))
         derived = {
             "sentiments": sen.sentiment_score(F.coalesce(F.col("s"), F.lit(0))),
             "read_time": sen.read_time(F.col("n_tokens")),
@@ -228,15 +214,14 @@ class Enrichment:
             "keywords_extracted": F.coalesce("keywords_extracted", empty_strings()),
             "entities": F.coalesce("entities", empty_strings()),
             "departments": F.coalesce("departments", empty_strings()),
-            "textsum": F.coalesce("textsum", F.lit("")),
         }
         cols = [derived[c].alias(c) if c in derived else F.col(c) for c in ENRICHED_COLUMNS]
         return joined.select(*cols)
 
 
-def enrich_articles(articles: DataFrame, resources: Resources, partitions: int | None = None) -> DataFrame:
+def enrich_articles(articles: DataFrame, resources: Resources) -> DataFrame:
     """Enrich every eligible article (see `Enrichment.enriched`)."""
-    return Enrichment(articles, resources, partitions).enriched
+    return Enrichment(articles, resources).enriched
 
 
 def output_projection(enriched: DataFrame) -> DataFrame:

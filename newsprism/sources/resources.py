@@ -8,7 +8,8 @@ dictionaries in driver memory.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,17 +136,13 @@ def gazetteer_words(entries: DataFrame) -> DataFrame:
     return entries.select(F.explode(F.split("phrase", " ", -1)).alias("gword")).distinct()
 
 
-@dataclass
 class Resources:
-    """Parsed lookup tables, each marked for broadcast only after its size was checked."""
+    """Parsed lookup tables. Each is read, parsed and checked for its size on first use,
+    so a job needs only the tables that it works with."""
 
-    lexicon: DataFrame  # term, weight
-    taxonomy: DataFrame  # department, term
-    stop_keys: DataFrame  # stop_key
-    lemmas: DataFrame  # form, lemma
-    gazetteer: DataFrame  # phrase, label, n_words
-    gazetteer_vocab: DataFrame  # gword
-    max_phrase_words: int
+    def __init__(self, read: Callable[[str], DataFrame]):
+        """`read` gives the raw table of a name: lexicon_lines, taxonomy_json, stop_words, lemma_forms, gazetteer."""
+        self._read = read
 
     @classmethod
     def from_tables(
@@ -156,30 +153,53 @@ class Resources:
         lemma_forms: DataFrame,
         gazetteer: DataFrame,
     ) -> "Resources":
-        entries = gazetteer_entries(gazetteer)
-        longest = entries.agg(F.max("n_words")).first()[0]
-        return cls(
-            lexicon=bounded_broadcast(lexicon_ingest(lexicon_lines)),
-            taxonomy=bounded_broadcast(taxonomy_ingest(taxonomy_json)),
-            stop_keys=bounded_broadcast(stop_word_keys(stop_words)),
-            lemmas=bounded_broadcast(lemma_dictionary_reduce(lemma_forms).select("form", "lemma")),
-            gazetteer=bounded_broadcast(entries),
-            gazetteer_vocab=bounded_broadcast(gazetteer_words(entries)),
-            max_phrase_words=int(longest or 0),
-        )
+        return cls({
+            "lexicon_lines": lexicon_lines,
+            "taxonomy_json": taxonomy_json,
+            "stop_words": stop_words,
+            "lemma_forms": lemma_forms,
+            "gazetteer": gazetteer,
+        }.__getitem__)
 
     @classmethod
     def load(cls, spark: SparkSession, directory: str) -> "Resources":
-        """Load the five resource tables stored as `<directory>/<name>.parquet`."""
-
-        def table(name: str) -> DataFrame:
-            return spark.read.parquet(f"{directory.rstrip('/')}/{name}.parquet")
-
-        return cls.from_tables(
-            table("lexicon_lines"),
-            table("taxonomy_json"),
-            table("stop_words"),
-            table("lemma_forms"),
-            table("gazetteer"),
-        )
-
+        """The resource tables stored as `<directory>/<name>.parquet`."""
+        return cls(lambda name: spark.read.parquet(f"{directory.rstrip('/')}/{name}.parquet"))
+
+    @cached_property
+    def lexicon(self) -> DataFrame:
+        """(term, weight)"""
+        return bounded_broadcast(lexicon_ingest(self._read("lexicon_lines")))
+
+    @cached_property
+    def taxonomy(self) -> DataFrame:
+        """(department, term)"""
+        return bounded_broadcast(taxonomy_ingest(self._read("taxonomy_json")))
+
+    @cached_property
+    def stop_keys(self) -> DataFrame:
+        """(stop_key)"""
+        return bounded_broadcast(stop_word_keys(self._read("stop_words")))
+
+    @cached_property
+    def lemmas(self) -> DataFrame:
+        """(form, lemma)"""
+        return bounded_broadcast(lemma_dictionary_reduce(self._read("lemma_forms")).select("form", "lemma"))
+
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return gazetteer_entries(self._read("gazetteer"))
+
+    @cached_property
+    def gazetteer(self) -> DataFrame:
+        """(phrase, label, n_words)"""
+        return bounded_broadcast(self._entries)
+
+    @cached_property
+    def gazetteer_vocab(self) -> DataFrame:
+        """(gword)"""
+        return bounded_broadcast(gazetteer_words(self._entries))
+
+    @cached_property
+    def max_phrase_words(self) -> int:
+        return int(self._entries.agg(F.max("n_words")).first()[0] or 0)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
+import os
+import re
 
 from newsprism import jobs
 from newsprism.operators.joins import bounded_broadcast
@@ -11,25 +12,29 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.fixture()
-def static_plans(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_enrichment_runs_in_the_jvm_without_pair_joins_or_article_shuffles(spark, data_root, static_plans):
-    e = jobs.load_enrichment(spark, str(data_root / "sf0.001"))
-    plan = plan_of(e.enriched)
-    assert not any(n in plan for n in PYTHON_NODES)
-    assert not any(n in plan for n in PAIR_NODES)
-    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert not any("hashpartitioning(_id#" in line for line in shuffles), shuffles
-    assert plan.count("WindowGroupLimit") == 1
+def test_enrichment_runs_in_the_jvm_and_moves_text_once(spark, data_root):
+    enriched = jobs.load_enrichment(spark, str(data_root / "sf0.001")).enriched
+    planned = plan_of(enriched)
+    assert not any(n in planned for n in PYTHON_NODES)
+    assert not any(n in planned for n in PAIR_NODES)
+    enriched.collect()
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    report = enriched._jdf.queryExecution().explainString(mode)
+    final = report.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    columns = dict(re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: \[(.*)\]", report))
+    moved = [columns[node] for node in re.findall(r" Exchange \((\d+)\)", final)]
+    assert moved and sum(bool(re.search(r"\btext#", c)) for c in moved) <= 1, moved
+
+
+def test_jobs_need_only_their_own_tables(spark, data_root, tmp_path):
+    os.symlink(data_root / "sf0.001" / "scraped_articles.parquet", tmp_path / "scraped_articles.parquet")
+    for job in (jobs.sentences, jobs.tokens, jobs.normalized_tokens, jobs.read_time, jobs.summary_sentences):
+        assert job(spark, str(tmp_path)).count() > 0
+    assert "Exchange" not in plan_of(jobs.read_time(spark, str(tmp_path)))
 
 
 def test_article_scan_prunes_columns_and_pushes_the_text_filter(spark, data_root):
@@ -60,6 +65,6 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     arts = jobs.load_articles(spark, d)
     res = Resources.load(spark, d)
     cols = ["_id", "lemmatizer", "keywords_extracted", "entities", "sentiments", "read_time", "departments", "textsum"]
-    a = sorted(map(tuple, Enrichment(arts, res, partitions=3).enriched.select(cols).collect()))
-    b = sorted(map(tuple, Enrichment(arts.repartition(5), res, partitions=11).enriched.select(cols).collect()))
+    a = sorted(map(tuple, Enrichment(arts.coalesce(1), res).enriched.select(cols).collect()))
+    b = sorted(map(tuple, Enrichment(arts.repartition(5), res).enriched.select(cols).collect()))
     assert a == b and len(a) > 0
