@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsprism.operators.components import connected_components
@@ -14,8 +14,8 @@ from newsprism.sources.shared import materialized
 MAX_BITS = 3
 MIN_SIMILARITY = 0.8
 
-_LANES, _LANE_BITS = 3, 21
-"""Counts of three bits share one long; a line may have two million words before they run over."""
+_PAIR_OF_BITS = 1 | 1 << 32
+"""The counts of bits i and i + 32 share one long, with room for two billion words a line."""
 
 _CLOSED_UP = "[^\\p{L}\\p{M}\\p{N}]+"
 
@@ -34,7 +34,7 @@ def without_fuzzy_repeats(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     lose the same line numbers.
     """
     lines = _lines(docs.where("doc_id is not null"))
-    marked = materialized(_fingerprints(lines))
+    marked = materialized(_fingerprints(_normalised(lines)))
     different = materialized(marked.groupBy("key", "print").agg(F.min("place").alias("first")))
     kept = connected_components(_links(lines, different, min_similarity))
     groups = different.join(kept, different["first"] == kept["node"], "left").select(
@@ -57,41 +57,33 @@ def without_fuzzy_repeats(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(place, words): normalised lines that have a word; place is (doc_id, line)."""
-    plain = F.translate(F.lower("col"), "123456789", "000000000")
-    return (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)))
-        .select(
-            F.struct("doc_id", F.col("pos").alias("line")).alias("place"),
-            F.trim(F.regexp_replace(plain, _CLOSED_UP, " ")).alias("words"),
-        )
-        .where("words != ''")
+    """(place, line): every line as it stands; place is (doc_id, line number)."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "raw")).select(
+        F.struct("doc_id", "line").alias("place"), "raw"
     )
 
 
+def _normalised(lines: DataFrame) -> DataFrame:
+    """(place, words): normalised lines that have a word.
+
+    Punctuation goes before lower-casing, which is much faster on the ASCII text that often remains.
+    """
+    plain = F.regexp_replace(F.regexp_replace("raw", "[1-9]", "0"), _CLOSED_UP, " ")
+    return lines.select("place", F.lower(F.trim(plain)).alias("words")).where("words != ''")
+
+
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """(place, key, print): a hash of the whole line, and its SimHash over words."""
-    n_sums = -(-64 // _LANES)
     hashed = lines.select("place", F.xxhash64("words").alias("key"), F.explode(F.split("words", " ")).alias("word")).select(
-        "place", "key", F.xxhash64("word").alias("h")
+        "place.*", "key", F.xxhash64("word").alias("h")
     )
-
-    def spread(i: int) -> Column:
-        """Bit i + 22 * lane of a hash, set apart for that lane of sum i."""
-        total = F.lit(0).cast("long")
-        for lane in range(_LANES):
-            bit = i + n_sums * lane
-            if bit < 64:
-                total = total + F.shiftleft(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(1).cast("long")), _LANE_BITS * lane)
-        return total
-
-    sums = hashed.groupBy("place", "key").agg(F.count("*").alias("n"), *[F.sum(spread(i)).alias(f"s{i}") for i in range(n_sums)])
+    counts = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_PAIR_OF_BITS))).alias(f"s{i}") for i in range(32)]
+    sums = hashed.groupBy("doc_id", "line", "key").agg(F.count("*").alias("n"), *counts)
     print_ = F.lit(0).cast("long")
-    for bit in range(64):
-        lane, i = divmod(bit, n_sums)
-        count = F.shiftrightunsigned(F.col(f"s{i}"), _LANE_BITS * lane).bitwiseAND(F.lit((1 << _LANE_BITS) - 1).cast("long"))
-        print_ = print_.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), bit))
-    return sums.select("place", "key", print_.alias("print"))
+    for i in range(32):
+        for bit, count in ((i, F.col(f"s{i}").bitwiseAND(F.lit((1 << 32) - 1))), (i + 32, F.shiftrightunsigned(f"s{i}", 32))):
+            print_ = print_.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), bit))
+    return sums.select(F.struct("doc_id", "line").alias("place"), "key", print_.alias("print"))
 
 
 def _links(lines: DataFrame, different: DataFrame, min_similarity: float) -> DataFrame:
@@ -141,7 +133,7 @@ def _verified(lines: DataFrame, pairs: DataFrame, min_similarity: float) -> Data
         .distinct()
     )
     wanted = near.select(F.explode(F.array("a", "b")).alias("place")).distinct()
-    texts = materialized(lines.join(bounded_broadcast(wanted), "place", "left_semi"))
+    texts = materialized(_normalised(lines.join(bounded_broadcast(wanted), "place", "left_semi")))
     a, b = (texts.select(F.col("place").alias(x), F.col("words").alias(f"text_{x}")) for x in "ab")
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     most = F.floor(longer * F.lit(1 - min_similarity) + F.lit(1e-9)).cast("int")
