@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +9,13 @@ from newsprism.operators.components import connected_components
 from newsprism.operators.joins import bounded_broadcast
 from newsprism.sources.shared import materialized
 
-MAX_BITS = 3
 MIN_SIMILARITY = 0.8
+MAX_BITS = 24
+"""SimHashes of lines with every fifth word changed differ in 13 bits on average, hardly ever in more than 24."""
+SHORT = 40
+"""In lines of fewer characters one word weighs too much for that, so only their edits are compared."""
+N_RUNS = 12
+"""Runs of words by which a line is looked up."""
 
 _PAIR_OF_BITS = 1 | 1 << 32
 """The counts of bits i and i + 32 share one long, with room for two billion words a line."""
@@ -25,9 +28,10 @@ def without_fuzzy_repeats(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
 
     `docs` needs doc_id and text; other columns are ignored. Lines are compared
     lower-cased, with digits as 0 and without punctuation. Two are linked when their
-    SimHashes differ in at most 3 bits and their edit similarity is at least
-    `min_similarity` (1 - edits / longer length). Of all lines that links connect, the
-    first by doc_id and line number stays. Lines without a letter or digit always stay.
+    edit similarity is at least `min_similarity` (1 - edits / longer length). Pairs to
+    compare are found by runs of three words that both have, so lines with a typo in
+    nearly every word can be missed. Of all lines that links connect, the first by
+    doc_id and line number stays. Lines without a letter or digit always stay.
 
     Returns doc_id, n_lines, n_removed, text (the remaining lines). A null text has no
     lines and stays null. Rows without a doc_id stay as they are; rows that share one
@@ -35,7 +39,8 @@ def without_fuzzy_repeats(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
     """
     lines = _lines(docs.where("doc_id is not null"))
     marked = materialized(_fingerprints(_normalised(lines)))
-    different = materialized(marked.groupBy("key", "print").agg(F.min("place").alias("first")))
+    first = marked.groupBy("key", "print").agg(F.min("place").alias("first"))
+    different = materialized(first.join(_runs(_normalised(lines)), F.col("first") == F.col("place")).drop("place"))
     kept = connected_components(_links(lines, different, min_similarity))
     groups = different.join(kept, different["first"] == kept["node"], "left").select(
         "key", "print", F.coalesce("component", "first").alias("kept")
@@ -86,23 +91,36 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     return sums.select(F.struct("doc_id", "line").alias("place"), "key", print_.alias("print"))
 
 
+def _runs(lines: DataFrame) -> DataFrame:
+    """(place, size, runs): the line's length, and hashes of the runs by which near lines find it.
+
+    A run is three words in a row. Short lines also have runs that leave out a word, and
+    very short ones all four characters in a row, since one edit can break every other run.
+    Of many runs those with the smallest hashes count, which near lines mostly share.
+    """
+    words = lines.withColumn("word", F.split("words", " ")).withColumn("n", F.size("word"))
+
+    def run(salt: int, *steps: int):
+        hashed = F.transform("word", lambda w, i: F.xxhash64(F.lit(salt), w, *[F.get("word", i + s) for s in steps]))
+        return F.slice(hashed, 1, F.greatest(F.col("n") - steps[-1], F.lit(0)))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.length("words") - 3, F.lit(1)))
+    letters = F.transform(starts, lambda i: F.xxhash64(F.lit(3), F.substring("words", i, 4)))
+    loose = F.concat(run(0, 1, 2), run(1, 1, 3), run(2, 2, 3))
+    runs = F.when(F.col("n") > 12, run(0, 1, 2)).when(F.col("n") > 4, loose).otherwise(F.concat(loose, letters))
+    return words.select("place", F.length("words").alias("size"), F.slice(F.sort_array(F.array_distinct(runs)), 1, N_RUNS).alias("runs"))
+
+
 def _links(lines: DataFrame, different: DataFrame, min_similarity: float) -> DataFrame:
     """Links (a, b) between places of different lines that connect all that are near each other.
 
-    The 64 bits are cut into two blocks more than may differ, so two of them are equal
-    in near lines; each pair of blocks is a bucket. First every line of a bucket is held
+    Lines that share a run are in one bucket. First every line of a bucket is held
     against its first one. Lines that this leaves in different groups are then held against each
     other, so a bucket full of near copies never gives all its pairs.
     """
-    n_blocks = MAX_BITS + 2
-    edges = [round(64 * i / n_blocks) for i in range(n_blocks + 1)]
-    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    buckets = F.array(*[
-        F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(_signed(a | b)))) for i, (a, b) in enumerate(combinations(masks, 2))
-    ])
     bucket = Window.partitionBy("bucket")
     shared = materialized(
-        different.select(F.struct("first", "print").alias("line"), F.explode(buckets).alias("bucket"))
+        different.select(F.struct("first", "print", "size").alias("line"), F.explode("runs").alias("bucket"))
         .withColumn("head", F.min("line").over(bucket))
         .withColumn("n", F.count("*").over(bucket))
         .where("n > 1")
@@ -121,14 +139,13 @@ def _links(lines: DataFrame, different: DataFrame, min_similarity: float) -> Dat
     return near.union(_verified(lines, across, min_similarity))
 
 
-def _signed(mask: int) -> int:
-    return mask - (1 << 64) if mask >> 63 else mask
-
-
 def _verified(lines: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """Of pairs of (first, print), the places of those near in bits and in edits."""
+    """Of pairs of (first, print, size), the places of those near in edits; sizes and bits rule out most others."""
+    shorter, longer = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    bits = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print")))
     near = materialized(
-        pairs.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= MAX_BITS))
+        pairs.where("a.first != b.first")
+        .where((shorter >= longer * F.lit(min_similarity) - F.lit(1e-9)) & ((bits <= MAX_BITS) | (longer < SHORT)))
         .select(F.col("a.first").alias("a"), F.col("b.first").alias("b"))
         .distinct()
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -154,6 +155,25 @@ def test_fuzzy_lines_keep_the_first_of_each_group(spark):
     assert got[4] == (0, 0, None) and got[5] == (1, 0, "") and got[None][2] == base
 
 
+def test_fuzzy_lines_are_found_as_by_comparing_all_pairs(spark):
+    """Made-up lines of 2 to 50 words, each followed by a copy with one word changed."""
+    pick = random.Random(3)
+    vocabulary = ["".join(pick.choices("abcdefghijklmnoprstuvwz", k=pick.randrange(2, 10))) for _ in range(3000)]
+    rows = []
+    for i in range(150):
+        line = pick.choices(vocabulary, k=[2, 4, 5, 10, 20, 50][i % 6])
+        near = list(line)
+        at = pick.randrange(len(line))
+        near[at] = pick.choice(vocabulary) if len(line) > 5 else near[at] + "s"
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(near))]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    a, b = (data.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    near = a.join(b, F.col("a") < F.col("b")).where("levenshtein(text_a, text_b) <= 0.2 * greatest(length(text_a), length(text_b))")
+    want = {r.b for r in near.select("b").collect()}
+    got = {r.doc_id for r in without_fuzzy_repeats(data).where("n_removed > 0").collect()}
+    assert len(want) > 120 and got <= want and len(got) >= 0.98 * len(want)
+
+
 def test_mixing_meets_targets_and_repeats_nothing_too_often(docs, texts, no_docs):
     got = mixture(docs, cycled_weights(docs)).collect()
     assert sorted((r.doc_id, r.size) for r in got) == [(i * 3, len(words(t))) for i, t in enumerate(texts)]
