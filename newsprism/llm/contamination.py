@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.llm.words import PLAIN_LOWER, Words, index_words, text_slices, window_hashes
+from newsprism.sources.shared import materialized
 
 WINDOW = 13
 BROADCAST_BYTES = 16_000_000
@@ -31,39 +32,48 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     items without words or without an id are never reported as items, though the
     passages of an item without an id count as hit.
     """
-    rows = docs.select("doc_id", "text")
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    parts = [
-        rows.mapInArrow(_marks(docs, part, window), f"doc_id {id_type}, {MARKS}")
-        for part in _broadcasts(benchmark)
-    ]
-    found = parts[0]
+    rows, parts = docs.select("doc_id", "text"), _broadcasts(benchmark)
     if len(parts) > 1:
-        found = (
-            reduce(DataFrame.union, parts)
-            .groupBy("doc_id")
-            .agg(
-                F.max("n_words").alias("n_words"),
-                F.flatten(F.collect_list("spans")).alias("spans"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            )
+        rows = materialized(rows.withColumn("row", F.monotonically_increasing_id()))
+    return _found(rows, parts, window).select("doc_id", "n_words", _covered("spans").alias("n_hit"), "spans", "items")
+
+
+def _found(rows: DataFrame, parts: list[list[tuple[str | None, str]]], window: int) -> DataFrame:
+    """The columns of `rows` besides text, and MARKS from all parts; for several parts, `row` must name each row."""
+    others = rows.drop("text")
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in others.schema), MARKS])
+    found = [rows.mapInArrow(_marks(rows, part, window), schema) for part in parts]
+    if len(found) == 1:
+        return found[0]
+    return (
+        reduce(DataFrame.union, found)
+        .groupBy("row")
+        .agg(
+            *[F.first(c).alias(c) for c in others.columns if c != "row"],
+            F.max("n_words").alias("n_words"),
+            _joined(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        )
+    )
+
+
+def _joined(spans: Column) -> Column:
+    """Sorted spans, with those that touch or overlap made one."""
+
+    def add(done: Column, s: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
+        touches = (F.size(done) > 0) & (s["start"] <= last["end"])
+        return F.when(touches, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(
+            F.concat(done, F.array(s))
         )
-    return found.select("doc_id", "n_words", _covered("spans").alias("n_hit"), "spans", "items")
+
+    return F.aggregate(spans, F.array().cast("array<struct<start:long,end:long>>"), add)
 
 
 def _covered(spans: str) -> Column:
-    """Positions inside any of the spans, each counted once."""
-    ordered = F.array_sort(spans)
-    start = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).cast("long").alias("upto"))
-    return F.aggregate(
-        ordered,
-        start,
-        lambda done, s: F.struct(
-            (done["total"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], done["upto"]))).alias("total"),
-            F.greatest(done["upto"], s["end"]).alias("upto"),
-        ),
-        lambda done: done["total"],
-    )
+    """Positions inside the spans, which do not overlap."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
 
 
 def decontaminated(
@@ -77,9 +87,18 @@ def decontaminated(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    for part in _broadcasts(benchmark):
-        docs = docs.mapInArrow(_cleaner(docs, part, window, min_share, remove), docs.schema)
-    return docs
+    parts = _broadcasts(benchmark)
+    if len(parts) == 1:
+        return docs.mapInArrow(_cleaner(docs, parts[0], window, min_share, remove), docs.schema)
+    rows = materialized(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    texts = rows.select("row", "doc.text")
+    hit = _found(texts, parts, window).where("size(spans) > 0").select("row", "n_words", "spans")
+    if remove == "documents":
+        bad = hit.where(_covered("spans") / F.col("n_words") >= min_share)
+        return rows.join(bad, "row", "left_anti").select("doc.*")
+    cut = texts.join(hit, "row").mapInArrow(_cut_spans, "row long, cut string")
+    text = F.coalesce("cut", "doc.text").alias("text")
+    return rows.join(cut, "row", "left").select(*[text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def _broadcasts(benchmark: DataFrame) -> list[list[tuple[str | None, str]]]:
@@ -165,6 +184,7 @@ def _scanner(docs: DataFrame, items: list[tuple[str | None, str]], window: int):
 
 def _marks(docs: DataFrame, items: list[tuple[str | None, str]], window: int):
     prepare = _scanner(docs, items, window)
+    others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan, names = prepare()
@@ -180,12 +200,12 @@ def _marks(docs: DataFrame, items: list[tuple[str | None, str]], window: int):
                     seen[t].add(names[i])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part["doc_id"],
+                        *[part[c] for c in others],
                         pa.array(doc.counts),
                         pa.array([_merged(x) for x in spans], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                         pa.array([sorted(x - {None}) for x in seen], pa.list_(pa.string())),
                     ],
-                    ["doc_id", "n_words", "spans", "items"],
+                    [*others, "n_words", "spans", "items"],
                 )
 
     return run
@@ -224,6 +244,17 @@ def _cleaner(docs: DataFrame, items: list[tuple[str | None, str]], window: int,
     return run
 
 
+def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for i, (text, n, spans) in enumerate(zip(*(batch[c].to_pylist() for c in ("text", "n_words", "spans")))):
+            hit = np.zeros(n, bool)
+            for span in spans:
+                hit[span["start"] : span["end"]] = True
+            texts.append(_cut(text, batch["text"][i : i + 1], hit))
+        yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "cut"])
+
+
 def _cut(text: str, alone: pa.Array, hit: np.ndarray) -> str:
     """The text without its hit words and what stands between two of them."""
     words, raw = index_words(alone, PLAIN_LOWER), text.encode()

@@ -110,6 +110,24 @@ def test_contamination_equals_a_search_for_every_passage(spark, docs, texts, no_
     assert contamination(no_docs, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("remove", ["documents", "spans"])
+def test_a_benchmark_in_several_parts_cleans_like_one(spark, monkeypatch, remove):
+    w = [f"v{i}" for i in range(500)]
+    items = [("a", " ".join(w[20:35])), ("b", " ".join(w[30:45])), ("c", " ".join(w[200:213]))]
+    benchmark = spark.createDataFrame(items, "item_id string, text string").coalesce(1)
+    rows = [(1, " ".join(w), "x"), (1, " ".join(w[100:]), "y"), (None, " ".join(w[:300]), "z"), (None, "v1", "z"), (2, None, "z")]
+    data = spark.createDataFrame(rows, "doc_id long, text string, row string")
+
+    def read():
+        found = contamination(data, benchmark)
+        return sorted(map(str, decontaminated(data, benchmark, remove=remove).collect())), sorted(map(str, found.collect()))
+
+    whole = read()
+    assert len(whole[0]) == (3 if remove == "documents" else 5)
+    monkeypatch.setattr("newsprism.llm.contamination.BROADCAST_BYTES", 50)
+    assert read() == whole
+
+
 def test_near_copies_equal_the_groups_of_all_pairs(docs, texts, no_docs):
     prints = []
     for t in texts:
