@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -17,24 +18,27 @@ MIN_IMPORTANCE = 0.3
 _SALTS = 32
 
 # Elements that never hold main text, whatever the site.
-ASIDE = frozenset("head nav footer aside form button select menu dialog figure object".split())
-# Roles and words in class or id that say the same.
+ASIDE = frozenset("head nav footer aside form button select menu dialog object".split())
+# Roles that say the same, and words in class or id that say it of elements without most of the article.
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+COMMENTS = frozenset(("comment", "comments", "disqus", "disqus_thread"))
+"""Whole class names or ids of readers' comments, which can be longer than the article."""
 MAIN = frozenset(("article", "main"))
 _WHOLE = frozenset(("html", "body"))
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
-    "time tt u var wbr".split()
+    "time tt u var wbr math semantics mrow mi mn mo ms mtext mspace mstyle mfrac msqrt mroot msup msub msubsup mover munder "
+    "munderover mmultiscripts mpadded mphantom menclose merror".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _PARTS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|math|canvas|video|audio)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|annotation-xml|annotation|canvas|video|audio)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)",
     re.I | re.S,
 )
@@ -48,7 +52,10 @@ class _Element:
     node: int
     """Names the branch of the site's tree: this element and those around it, without inline ones."""
     aside: bool
-    main: bool
+    main: int
+    """Numbers the innermost article around, or 0."""
+    named: tuple[int, ...]
+    """Numbers the elements around whose class or id has a word for what is aside."""
     children: list[str] = field(default_factory=list)
 
 
@@ -62,8 +69,8 @@ class Block:
 
 def blocks(page: str) -> tuple[list[Block], dict[int, set[int]]]:
     """Blocks of text in page order, and the ways in which each branch is laid out."""
-    stack = [_Element("", 0, False, False)]
-    found: list[Block] = []
+    stack = [_Element("", 0, False, 0, ())]
+    found: list[tuple[str, tuple[int, ...], _Element]] = []
     layouts: dict[int, set[int]] = {}
     text: list[str] = []
 
@@ -72,7 +79,7 @@ def blocks(page: str) -> tuple[list[Block], dict[int, set[int]]]:
         text.clear()
         if words:
             nodes = tuple(dict.fromkeys(e.node for e in stack[1:] if e.tag not in INLINE and e.tag not in _WHOLE))
-            found.append(Block(words, nodes, stack[-1].aside, stack[-1].main))
+            found.append((words, nodes, stack[-1]))
 
     def close(at: int) -> None:
         for element in stack[at:]:
@@ -102,23 +109,41 @@ def blocks(page: str) -> tuple[list[Block], dict[int, set[int]]]:
             end_block()
             close(_implied_end(stack, tag))
         inside = stack[-1]
-        named = {w for k in ("class", "id") for w in _WORDS.findall(marks.get(k, ""))}
+        names = f"{marks.get('class', '')} {marks.get('id', '')}"
+        words = set(_WORDS.findall(names))
         aside = (
             inside.aside
             or tag in ASIDE
             or marks.get("role") in ASIDE_ROLES
-            or (tag not in ("html", "body", *MAIN) or "comment" in named) and bool(named & ASIDE_WORDS)
-            or (tag == "header" or "header" in named) and not inside.main
+            or tag not in _WHOLE and not COMMENTS.isdisjoint(names.split())
+            or tag in MAIN and "comment" in words
+            or tag == "header" and not inside.main
         )
+        says_aside = tag not in _WHOLE and tag not in MAIN and (bool(words & ASIDE_WORDS) or "header" in words and not inside.main)
         style = f"{tag}.{marks.get('class', '')}"
         if tag not in INLINE:
             inside.children.append(style)
         node = inside.node if tag in INLINE else _name(f"{inside.node}>{style}")
-        stack.append(_Element(tag, node, aside, inside.main or tag in MAIN or marks.get("role") == "main"))
+        main = part.end() if tag in MAIN or marks.get("role") == "main" else inside.main
+        stack.append(_Element(tag, node, aside, main, (*inside.named, part.end()) if says_aside else inside.named))
     text.append(page[last:])
     end_block()
     close(1)
-    return found, layouts
+    aside = _named_aside(found)
+    return [Block(t, nodes, e.aside or not aside.isdisjoint(e.named), e.main > 0) for t, nodes, e in found], layouts
+
+
+def _named_aside(found: list[tuple[str, tuple[int, ...], _Element]]) -> set[int]:
+    """Of the elements whose class or id says aside, those without most of the longest article, or of a page without one."""
+    articles: Counter[int] = Counter()
+    inside: Counter[tuple[int, int]] = Counter()
+    for text, _, element in found:
+        if not element.aside:
+            articles[element.main] += len(text)
+            for name in element.named:
+                inside[name, element.main] += len(text)
+    longest = max((a for a in articles if a), key=articles.__getitem__, default=0)
+    return {n for _, _, e in found for n in e.named if 2 * inside[n, longest] <= articles[longest]}
 
 
 def _implied_end(stack: list[_Element], tag: str) -> int:

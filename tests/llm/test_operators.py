@@ -249,6 +249,24 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text("just < text") == "just < text" and main_text("") == "" and main_text("<p>a<p>b<!-- c") == "a\nb"
 
 
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "elementor-widget-container", "page has-header"])
+def test_a_word_in_a_class_does_not_hide_the_article(wrapper):
+    body = "<p>A long enough text of the article</p>"
+    side = '<div class="sidebar">Side</div><div class="related"><article>Other</article></div>'
+    for page in (f"<article>{body}</article>{side}", f"<main>{body}</main>"):
+        assert main_text(f'<div class="{wrapper}">{page}</div>') == "A long enough text of the article"
+    assert main_text(f'<article><div class="{wrapper}">{body}</div><div class=comments>{body * 3}</div></article>') == "A long enough text of the article"
+    assert main_text(f'<div class="{wrapper}">{body}</div><div class="ad">Buy</div>') == "A long enough text of the article"
+
+
+def test_figures_and_formulas_of_an_article_stay():
+    page = (
+        "<article><p>Let <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math> be.</p>"
+        "<figure><pre>code</pre><table><tr><td>cell</table><figcaption>Caption</figcaption></figure></article>"
+    )
+    assert main_text(page) == "Let x=2 be.\ncode\ncell\nCaption"
+
+
 def test_branches_that_a_site_repeats_are_removed(spark):
     rows = [(i, f"https://s.example/{i}", f"<body><div class=x1>Same on all</div><div class=x2><p>Text {i}</p></div>", "h") for i in range(12)]
     rows += [(99, None, None, "h"), (100, "https://other.example/", "<p>Alone", "h")]
