@@ -44,7 +44,8 @@ class IdEncoder:
 
     Byte-level tokenizers never join characters across the start of a word, so the
     ids of each piece between white space are looked up and only new pieces are
-    encoded. Other tokenizers encode whole texts.
+    encoded. Texts with an added token, which splits the text before words are told
+    apart, are encoded whole, as are all texts of other tokenizers.
     """
 
     def __init__(self, path: str):
@@ -84,15 +85,21 @@ class IdEncoder:
         """Ids as little-endian 32-bit integers."""
         if not self.by_piece:
             return self._encode(texts)
+        whole = [i for i, t in enumerate(texts) if any(a in t for a in self.added)]
         pieces = [_PIECE.findall(t) for t in texts]
+        for i in whole:
+            pieces[i] = []
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
         new = set().union(*pieces).difference(self.known)
-        alone = [p for p in new if _BLANK.fullmatch(p) or any(a in p for a in self.added)]
+        alone = [p for p in new if _BLANK.fullmatch(p)]
         self.known.update(zip(alone, self._encode(alone)))
         lines = list(new.difference(alone))
         self.known.update(zip(lines, self._encode_pieces(lines)))
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        found = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
+            found[i] = ids
+        return found
 
 
 @lru_cache(maxsize=1)

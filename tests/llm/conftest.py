@@ -15,7 +15,7 @@ def texts() -> list[str | None]:
     near = prose[0].split(" ")
     near[5] = "changed"
     shared = [f"{p}\n{passage} {p[:40]}" for p in prose[5:12]]
-    odd = [None, "", " \n\t\n", "one", "a b\x0bc\x1cd", "é" * 5000, "same " * 300, "<|endoftext|> a  b", "\n\n x \n x \n"]
+    odd = [None, "", " \n\t\n", "one", "a b\x0bc\x1cd", "é" * 5000, "same " * 300, "<|endoftext|> a  b", "a\n\n<|endoftext|> b", "\n\n x \n x \n"]
     return [*odd, *prose, *prose[:4], " ".join(near), *shared, prose[3] + " more words here"]
 
 
