@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsprism.llm.contamination import contamination
+from newsprism.llm.filter_audit import counted_failures, removals
 from newsprism.llm.fuzzy_lines import without_fuzzy_repeats
+from newsprism.llm.infilling import infilled, restored
 from newsprism.llm.language import identified, learn_languages
+from newsprism.llm.language_model import learn_language_model, scored as scored_by_language_model, word_counts
 from newsprism.llm.mixing import cycled_weights, mixture
 from newsprism.llm.page_text import main_texts
 from newsprism.llm.quality_model import learn_quality, scored
@@ -23,20 +26,21 @@ from newsprism.llm.quality_rules import judged
 from newsprism.llm.repeats import without_repeats
 from newsprism.llm.simhash import near_copies
 from newsprism.llm.tokens import read_token_store, write_token_store
-from newsprism.sources.shared import shared_dir
+from newsprism.sources.shared import materialized, shared_dir
 
 GOOD_SCORE = 0.3
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
+SUBWORD_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def held_out() -> Column:
-    """A fifth of all documents, told by doc_id alone, that no model learns from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+def held_out(one_in: int = 5) -> Column:
+    """One in so many documents, told by doc_id alone, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 0
 
 
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +119,28 @@ def tokenized(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None =
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document in the token files written from the table."""
     return tokenized(spark, table(spark, data_dir, "documents"))
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of the result and of the text rebuilt from it."""
+    return restored(infilled(table(spark, data_dir, "documents"))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, at every step of all 120 orders."""
+    return removals(counted_failures(table(spark, data_dir, "documents"), table(spark, data_dir, "labels")))
+
+
+def score_by_language_model(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How likely every document is, by word counts and by a language model, both learnt without a held-out tenth."""
+    docs = table(spark, data_dir, "documents")
+    known = docs.where(~held_out(10))
+    counts = materialized(word_counts(known))
+    model = learn_language_model(known, counts, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], SUBWORD_RANKS))
+    return scored_by_language_model(docs, model, counts).select(
+        "doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

@@ -37,7 +37,7 @@ def byte_table(excluded: list[tuple[int, int]]) -> np.ndarray:
     return table
 
 
-def _lower_ascii() -> np.ndarray:
+def lower_ascii() -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     return table
@@ -46,7 +46,7 @@ def _lower_ascii() -> np.ndarray:
 BLANK_SEPARATED = WordRule(byte_table([(0x20, 0x20), (0x09, 0x0D)]))
 """Words are whatever stands between ASCII white space."""
 
-PLAIN_LOWER = WordRule(byte_table([(0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)]), _lower_ascii())
+PLAIN_LOWER = WordRule(byte_table([(0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)]), lower_ascii())
 """Lower-cased runs of ASCII letters, digits and non-ASCII characters."""
 
 
