@@ -12,6 +12,8 @@ and costs two short softmaxes instead of a long one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 WINDOW = 40
@@ -20,7 +22,7 @@ HEADS = 2
 WIDTH = 32
 BLOCK = 64
 _STRIDE = WINDOW - CONTEXT
-_FEW, _MANY = 32, 1024
+_FEW, _MANY = 16, 4096
 """Windows whose attention, and whose results, are held at once."""
 
 Weights = dict[str, np.ndarray]
@@ -101,7 +103,53 @@ def _hidden(w: Weights, inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
     return hidden, (x, q, k, v, shares, total, seen, mixed, up)
 
 
-def log_probabilities(w: Weights, ids: list[np.ndarray], end: int, n_first: int) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Scorer:
+    """The same model with all that depends on a single id worked out for each id.
+
+    `own` holds an id's query, then its embedding, 1, and what the embedding adds to the
+    upper layer; `after` does to what was seen what this does to the embedding.
+    """
+
+    keys: np.ndarray
+    values: np.ndarray
+    own: np.ndarray
+    after: np.ndarray
+    down: np.ndarray
+    places: np.ndarray
+    """What the distance of two places in a window adds to their score."""
+    capped: bool
+    """Whether a score could reach the cap at all."""
+    weights: Weights
+
+    @classmethod
+    def of(cls, w: Weights) -> "Scorer":
+        x, none = w["embedding"], np.zeros((2 * WIDTH, 1), np.float32)
+        q, k, v = np.split(x @ w["query_key_value"], 3, axis=1)
+        q = q * _SCALE
+        places = w["distance"][:, np.maximum(_DISTANCE, 0)] + _FUTURE
+        largest = [np.linalg.norm(y.reshape(len(y), HEADS, -1), axis=2).max(axis=0) for y in (q, k)]
+        return cls(
+            k, v, np.hstack([q, x, none[:1] + np.ones((len(x), 1), np.float32), x @ w["up"]]),
+            np.hstack([w["out"], none[:WIDTH], w["out"] @ w["up"]]), np.hstack([w["down"], none]),
+            places, bool((largest[0] * largest[1] + w["distance"].max(axis=1)).max() > 50), w,
+        )
+
+    def hidden(self, inputs: np.ndarray) -> np.ndarray:
+        """As `_hidden`."""
+        own = self.own[inputs[:, CONTEXT:]]
+        scores = _heads(own[:, :, :WIDTH]) @ np.ascontiguousarray(_heads(self.keys[inputs]).transpose(0, 1, 3, 2))
+        scores += self.places
+        shares = _exp(scores) if self.capped else np.exp(scores, out=scores)
+        seen = shares @ _heads(self.values[inputs])
+        seen /= shares @ _ONES[:WINDOW]
+        layers = seen.transpose(0, 2, 1, 3).reshape(-1, WIDTH) @ self.after
+        layers += own.reshape(len(layers), -1)[:, WIDTH:]
+        up = np.maximum(layers[:, WIDTH + 1 :], 0)
+        return np.add(layers[:, : WIDTH + 1], up @ self.down)
+
+
+def log_probabilities(scorer: Scorer, ids: list[np.ndarray], end: int, n_first: int) -> tuple[np.ndarray, np.ndarray]:
     """For every id of every text, in turn: the natural logarithm of its probability, and
     that of the probability that any id of the first `n_first` blocks stood there."""
     padded, at, n = windows(ids, end)
@@ -109,9 +157,9 @@ def log_probabilities(w: Weights, ids: list[np.ndarray], end: int, n_first: int)
     for i in range(0, len(at), _MANY):
         part = slice(i, i + _MANY)
         inputs, targets = inputs_and_targets(padded, at[part], n[part])
-        hidden = np.concatenate([_hidden(w, inputs[j : j + _FEW])[0] for j in range(0, len(inputs), _FEW)])
+        hidden = np.concatenate([scorer.hidden(inputs[j : j + _FEW]) for j in range(0, len(inputs), _FEW)])
         rows = np.flatnonzero(targets.ravel() >= 0)
-        found.append(_of_targets(w, hidden if len(rows) == targets.size else hidden[rows], targets.ravel()[rows], n_first))
+        found.append(_of_targets(scorer.weights, hidden if len(rows) == targets.size else hidden[rows], targets.ravel()[rows], n_first))
     own, first = np.concatenate(found, axis=1)
     return own, first
 
