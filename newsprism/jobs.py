@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from newsprism.operators import corpus
 from newsprism.operators import departments as dep
+from newsprism.operators import joins
+from newsprism.operators import lemmatizer as lem
 from newsprism.operators import near_duplicates as nd
 from newsprism.operators import summary as summ
+from newsprism.operators import tagger as tag
 from newsprism.operators import text as tx
 from newsprism.plans import enrich as en
 from newsprism.plans import incremental as inc
@@ -23,6 +26,7 @@ from newsprism.sources import articles as arts
 from newsprism.sources import resources as rs
 from newsprism.sources import store as st
 from newsprism.sources.resources import Resources
+from newsprism.sources.shared import materialized
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -105,6 +109,18 @@ def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_enrichment(spark, data_dir).entity_rows
 
 
+def pretrained_lemmatization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `lemmatize`, with lemmas from a pretrained model of word endings instead of a dictionary."""
+    tokens = load_enrichment(spark, data_dir).cleaned
+    lemmas = lem.learned_lemmas(tokens.select(F.col("token").alias("form")), _table(spark, data_dir, "lemmatizer_weights"))
+    return tx.lemmatize(tokens, joins.bounded_broadcast(materialized(lemmas)))
+
+
+def pretrained_entity_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `extract_entities`, with mentions found by a pretrained tagger instead of a list of names."""
+    return tag.tag_entities(load_enrichment(spark, data_dir).sentences, _table(spark, data_dir, "tagger_weights"))
+
+
 def summary_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_enrichment(spark, data_dir).summary_sentences
 
