@@ -15,6 +15,7 @@ from newsprism.operators import corpus
 from newsprism.operators import departments as dep
 from newsprism.operators import joins
 from newsprism.operators import lemmatizer as lem
+from newsprism.operators import link_rank as lr
 from newsprism.operators import near_duplicates as nd
 from newsprism.operators import summary as summ
 from newsprism.operators import tagger as tag
@@ -245,6 +246,10 @@ def internal_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.internal_link_counts(load_articles(spark, data_dir))
 
 
+def article_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lr.article_link_rank(load_articles(spark, data_dir))
+
+
 def crawl_lag_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.crawl_lag_by_site(load_articles(spark, data_dir))
 
