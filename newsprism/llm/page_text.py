@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 MIN_PAGES = 10
 MIN_IMPORTANCE = 0.3
-_SALTS = 32
+MAX_DEPTH = 256
+"""Elements nested deeper than this stand beside each other instead, as browsers have it; their text stays."""
+_PARTS_OF_ALL = 1000
+"""Sites with more than this part of all pages are split, so that no task gets more."""
 
 # Elements that never hold main text, whatever the site.
 ASIDE = frozenset("head nav footer aside form button select menu dialog object".split())
@@ -26,6 +29,11 @@ ASIDE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+BESIDE_WORDS = frozenset(
+    "articles bar block box button buttons container count form icon icons inner items link links list news posts section "
+    "slot stories title unit wrap wrapper".split()
+)
+"""Inside an article, a class name says aside only if it has no other words than those above and these."""
 COMMENTS = frozenset(("comment", "comments", "disqus", "disqus_thread"))
 """Whole class names or ids of readers' comments, which can be longer than the article."""
 MAIN = frozenset(("article", "main"))
@@ -37,8 +45,12 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Pictures, players and a formula's source, whose text readers do not see; the first ones end themselves with a slash.
+_DRAWN = frozenset(("svg", "annotation", "annotation-xml"))
+_UNSEEN = _DRAWN | frozenset(("canvas", "video", "audio"))
+
 _PARTS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|annotation-xml|annotation|canvas|video|audio)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)",
     re.I | re.S,
 )
@@ -56,6 +68,9 @@ class _Element:
     """Numbers the innermost article around, or 0."""
     named: tuple[int, ...]
     """Numbers the elements around whose class or id has a word for what is aside."""
+    nodes: tuple[int, ...] = ()
+    """The branches that this element belongs to, from the outermost."""
+    unseen: bool = False
     children: list[str] = field(default_factory=list)
 
 
@@ -65,6 +80,8 @@ class Block:
     nodes: tuple[int, ...]
     aside: bool
     main: bool
+    named: bool
+    """Some class or id around has a word for what is aside, though it holds most of the article."""
 
 
 def blocks(page: str) -> tuple[list[Block], dict[int, set[int]]]:
@@ -78,8 +95,7 @@ def blocks(page: str) -> tuple[list[Block], dict[int, set[int]]]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            nodes = tuple(dict.fromkeys(e.node for e in stack[1:] if e.tag not in INLINE and e.tag not in _WHOLE))
-            found.append((words, nodes, stack[-1]))
+            found.append((words, stack[-1].nodes, stack[-1]))
 
     def close(at: int) -> None:
         for element in stack[at:]:
@@ -89,10 +105,11 @@ def blocks(page: str) -> tuple[list[Block], dict[int, set[int]]]:
 
     last = 0
     for part in _PARTS.finditer(page):
-        text.append(page[last : part.start()])
+        if not stack[-1].unseen:
+            text.append(page[last : part.start()])
         last = part.end()
         tag = (part[3] or part[6] or "").lower()
-        if not tag:
+        if not tag or tag in _DRAWN and part[0].endswith("/>"):
             continue
         if tag in EMPTY:
             text.append(" ")
@@ -100,37 +117,45 @@ def blocks(page: str) -> tuple[list[Block], dict[int, set[int]]]:
         if part[2] or part[5]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if at:
-                if tag not in INLINE:
+                if any(e.tag not in INLINE and e.tag not in _UNSEEN for e in stack[at:]):
                     end_block()
                 close(at)
             continue
         marks = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _MARKS.finditer(part[4] or part[7] or "")}
-        if tag not in INLINE:
+        within = tag in INLINE or tag in _UNSEEN
+        if not within:
             end_block()
             close(_implied_end(stack, tag))
+        if len(stack) > MAX_DEPTH:
+            end_block()
+            close(MAX_DEPTH)
         inside = stack[-1]
         names = f"{marks.get('class', '')} {marks.get('id', '')}"
         words = set(_WORDS.findall(names))
+        if inside.main:
+            words = {word for name in names.split() if (of := set(_WORDS.findall(name))) <= ASIDE_WORDS | BESIDE_WORDS for word in of}
         aside = (
             inside.aside
             or tag in ASIDE
             or marks.get("role") in ASIDE_ROLES
             or tag not in _WHOLE and not COMMENTS.isdisjoint(names.split())
-            or tag in MAIN and "comment" in words
+            or tag in MAIN and "comment" in _WORDS.findall(names)
             or tag == "header" and not inside.main
         )
         says_aside = tag not in _WHOLE and tag not in MAIN and (bool(words & ASIDE_WORDS) or "header" in words and not inside.main)
         style = f"{tag}.{marks.get('class', '')}"
-        if tag not in INLINE:
+        if not within:
             inside.children.append(style)
-        node = inside.node if tag in INLINE else _name(f"{inside.node}>{style}")
+        node = inside.node if within else _name(f"{inside.node}>{style}")
+        nodes = inside.nodes if within or tag in _WHOLE else (*inside.nodes, node)
         main = part.end() if tag in MAIN or marks.get("role") == "main" else inside.main
-        stack.append(_Element(tag, node, aside, main, (*inside.named, part.end()) if says_aside else inside.named))
-    text.append(page[last:])
+        stack.append(_Element(tag, node, aside, main, (*inside.named, part.end()) if says_aside else inside.named, nodes, inside.unseen or tag in _UNSEEN))
+    if not stack[-1].unseen:
+        text.append(page[last:])
     end_block()
     close(1)
     aside = _named_aside(found)
-    return [Block(t, nodes, e.aside or not aside.isdisjoint(e.named), e.main > 0) for t, nodes, e in found], layouts
+    return [Block(t, nodes, e.aside or not aside.isdisjoint(e.named), e.main > 0, bool(e.named)) for t, nodes, e in found], layouts
 
 
 def _named_aside(found: list[tuple[str, tuple[int, ...], _Element]]) -> set[int]:
@@ -165,18 +190,25 @@ def main_texts(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> Data
 
     `pages` needs page_id, url and html; other columns are ignored. Blocks are joined
     by one line break. A page that marks its article gives what is in it, another one
-    all its text, in both cases without elements that are never main text and without
-    branches of little importance on its site. A null or empty page has an empty text.
+    all its text, in both cases without elements that are never main text. Branches of
+    little importance on their site go too, in a marked article only those whose class or id
+    says that they are aside: its headings may be the same on all pages. A null or empty
+    page has an empty text, and repeated pages have a row each.
     """
     rows = pages.select("page_id", "url", "html", _host().alias("host"))
+    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
+    share = F.ceil(F.col("pages") * _PARTS_OF_ALL / F.lit(max(rows.count(), 1))).cast("int")
+    large = F.broadcast(sizes.select("host", share.alias("parts")).where("parts > 1"))
     low = (
         branch_importance(rows)
         .where(F.col("importance") < min_importance)
         .groupBy("host")
         .agg(F.collect_list("node").alias("low"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .join(large, "host", "left")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+        .drop("parts")
     )
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(_SALTS)).cast("int"))
+    salted = rows.join(large, "host", "left").withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))).cast("int"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +231,7 @@ def main_text(page: str, low: frozenset[int] = frozenset()) -> str:
     found = [b for b in blocks(page)[0] if not b.aside]
     if any(b.main for b in found):
         found = [b for b in found if b.main]
-    important = [b for b in found if low.isdisjoint(b.nodes)]
+    important = [b for b in found if b.main and not b.named or low.isdisjoint(b.nodes)]
     return "\n".join(b.text for b in important or found)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -267,6 +268,32 @@ def test_figures_and_formulas_of_an_article_stay():
     assert main_text(page) == "Let x=2 be.\ncode\ncell\nCaption"
 
 
+@pytest.mark.parametrize("part", ["<video-player>Play</video-player>", "<svg-icon></svg-icon>", "<svg/>", '<svg class="a>b" />', "<video controls>", "<svg><text>No</text></svg>", "<title-bar></title-bar>"])
+def test_embedded_elements_do_not_end_the_article(part):
+    text = main_text(f"<article><div><p>One {part} two</p></div><p>Three</p></article>").replace("Play ", "")
+    assert text in ("One two\nThree", "One\ntwo\nThree", "One\nPlay\ntwo\nThree") or part == "<video controls>" and text == "One\nThree"
+
+
+@pytest.mark.parametrize("name, stays", [("share-price", True), ("related-work", True), ("widget-code", True), ("share-buttons", False), ("related articles", False), ("newsletter_form", False)])
+def test_class_names_inside_an_article_count_as_a_whole(name, stays):
+    text = main_text(f'<article><p>The first and longest text of this page</p><div class="{name}">Part</div></article>')
+    assert text == "The first and longest text of this page" + "\nPart" * stays
+
+
+def test_headings_that_all_articles_of_a_site_have_stay(spark):
+    page = "<article><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil for {0} minutes</p><div class=share>Tell all</div></article><div class=x>Same</div>"
+    rows = [(i // 2, f"https://food.example/{i}", page.format(i)) for i in range(12)]
+    got = {(r.page_id, r.text) for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {(i // 2, f"Ingredients\n{i} eggs\nMethod\nBoil for {i} minutes") for i in range(12)}
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_very_many_unclosed_elements_take_no_longer_each():
+    start = time.process_time()
+    text = main_text("".join(f"<div><span>t{i}" for i in range(10_000)))
+    assert text.split() == [f"t{i}" for i in range(10_000)] and time.process_time() - start < 1
+
+
 def test_branches_that_a_site_repeats_are_removed(spark):
     rows = [(i, f"https://s.example/{i}", f"<body><div class=x1>Same on all</div><div class=x2><p>Text {i}</p></div>", "h") for i in range(12)]
     rows += [(99, None, None, "h"), (100, "https://other.example/", "<p>Alone", "h")]
