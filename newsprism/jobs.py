@@ -21,6 +21,7 @@ from newsprism.operators import summary as summ
 from newsprism.operators import tagger as tag
 from newsprism.operators import text as tx
 from newsprism.plans import enrich as en
+from newsprism.plans import history as hist
 from newsprism.plans import incremental as inc
 from newsprism.plans import reports as rp
 from newsprism.sources import articles as arts
@@ -219,6 +220,8 @@ keyword_cooccurrence = _report("keyword_cooccurrence")
 approx_distinct_lemmas_by_site = _report("approx_distinct_lemmas_by_site")
 approx_read_time_quantiles = _report("approx_read_time_quantiles")
 author_department_profile = _report("author_department_profile")
+site_keyword_novelty = _report("site_keyword_novelty")
+entity_cooccurrence = _report("entity_cooccurrence")
 
 
 # --- the raw crawl ---------------------------------------------------------------
@@ -242,6 +245,10 @@ def edited_recrawls(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.edited_recrawls(load_articles(spark, data_dir))
 
 
+def recrawl_enrichment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.recrawl_enrichment_changes(load_articles(spark, data_dir), Resources.load(spark, data_dir))
+
+
 def internal_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.internal_link_counts(load_articles(spark, data_dir))
 
@@ -271,6 +278,10 @@ def store_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.current_view(_log(spark, data_dir))
 
 
+def store_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.store_as_of(load_articles(spark, data_dir), _log(spark, data_dir))
+
+
 def store_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.store_orphans(_log(spark, data_dir), load_articles(spark, data_dir))
 

@@ -149,6 +149,25 @@ def keyword_trends_weekly(e: Enrichment, k: int = 10) -> DataFrame:
     )
 
 
+def site_keyword_novelty(e: Enrichment, weeks: int = 4) -> DataFrame:
+    """Keywords that a site uses in a week and used in none of the calendar `weeks` before, with the week's articles that have them."""
+    dated = e.eligible.where(F.col("crawl_time").isNotNull()).select("_id", "news_site", iso_week_start("crawl_time").alias("week"))
+    used = e.keyword_terms.distinct().join(dated, "_id").groupBy("news_site", "week", "term").agg(F.count("*").alias("n_articles"))
+    last_use = F.lag("week").over(Window.partitionBy("news_site", "term").orderBy("week"))
+    return used.withColumn("last_use", last_use).where(
+        F.col("last_use").isNull() | (F.datediff("week", "last_use") > 7 * weeks)
+    ).drop("last_use")
+
+
+def entity_cooccurrence(e: Enrichment) -> DataFrame:
+    """Pairs of listed names found in the same article, with the number of such articles of each crawl week."""
+    dated = e.eligible.where(F.col("crawl_time").isNotNull()).select("_id", iso_week_start("crawl_time").alias("week"))
+    names = e.entity_rows.groupBy("_id").agg(F.array_sort(F.collect_set("entity")).alias("names")).join(dated, "_id")
+    first = names.select("week", "names", F.posexplode("names").alias("i", "entity_a"))
+    pairs = first.select("week", "entity_a", F.explode(F.slice("names", F.col("i") + 2, F.size("names"))).alias("entity_b"))
+    return pairs.groupBy("week", "entity_a", "entity_b").agg(F.count("*").alias("n_articles"))
+
+
 def _article_entities(e: Enrichment) -> DataFrame:
     return e.entity_rows.select("_id", "entity").distinct()
 
