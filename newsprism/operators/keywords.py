@@ -32,15 +32,13 @@ SCORE_DECIMALS = 9
 
 
 def _all_caps() -> Column:
-    """Two or more letters, all of them upper case."""
-    return (F.length(F.regexp_replace("lemma", r"[^\p{L}]", "")) >= 2) & ~F.col("lemma").rlike(
-        r"[\p{L}&&[^\p{Lu}]]"
-    )
+    """Two or more letters, all of them upper case. The first test stops at a small letter, which nearly all lemmas have."""
+    return ~F.col("lemma").rlike(r"[\p{L}&&[^\p{Lu}]]") & (F.length(F.regexp_replace("lemma", r"[^\p{L}]", "")) >= 2)
 
 
 def _capitalised() -> Column:
     """Starts with an upper-case letter, not at the start of its sentence."""
-    return (F.col("pos") > 0) & F.substring("lemma", 1, 1).rlike(r"^\p{Lu}$")
+    return (F.col("pos") > 0) & F.col("lemma").rlike(r"^\p{Lu}")
 
 
 def occurrences_from_arrays(lemma_arrays: DataFrame) -> DataFrame:
@@ -50,30 +48,33 @@ def occurrences_from_arrays(lemma_arrays: DataFrame) -> DataFrame:
     (sent_id, pos, lemma) structs sorted by (sent_id, pos). Neighbours are the
     adjacent array elements of the same sentence, so no window sort is needed.
     """
-    arr = F.col("lemma_rows")
+    rows, terms, places = F.col("lemma_rows"), F.col("terms"), F.col("places")
 
-    def neighbour(x, i, step):
-        other = F.try_element_at(arr, F.greatest(i + 1 + step, F.lit(1)))
-        return F.when((i + step >= 0) & (other["sent_id"] == x["sent_id"]), F.lower(other["lemma"]))
+    def beside(x, i):
+        return F.when(F.get(places, i) == x["sent_id"], F.get(terms, i))
 
     occ = F.transform(
-        arr,
+        rows,
         lambda x, i: F.struct(
             x["sent_id"].alias("sent_id"),
             x["pos"].alias("pos"),
             x["lemma"].alias("lemma"),
-            neighbour(x, i, -1).alias("left"),
-            neighbour(x, i, 1).alias("right"),
+            F.get(terms, i).alias("term"),
+            beside(x, i - 1).alias("left"),
+            beside(x, i + 1).alias("right"),
         ),
     )
-    return lemma_arrays.select("_id", F.explode(occ).alias("o")).select("_id", "o.*")
+    lower = F.transform(rows["lemma"], F.lower)
+    return lemma_arrays.select("_id", "lemma_rows", lower.alias("terms"), rows["sent_id"].alias("places")).select(
+        "_id", F.explode(occ).alias("o")
+    ).select("_id", "o.*")
 
 
 def occurrences_from_rows(lemmas: DataFrame) -> DataFrame:
     """The same occurrences from lemma rows, with neighbours found by a window."""
     in_sentence = Window.partitionBy("_id", "sent_id").orderBy("pos")
     return lemmas.select(
-        "_id", "sent_id", "pos", "lemma",
+        "_id", "sent_id", "pos", "lemma", F.lower("lemma").alias("term"),
         F.lower(F.lag("lemma").over(in_sentence)).alias("left"),
         F.lower(F.lead("lemma").over(in_sentence)).alias("right"),
     )
@@ -84,7 +85,7 @@ def term_statistics(occurrences: DataFrame) -> DataFrame:
     rows = occurrences.select(
         "_id",
         "sent_id",
-        F.lower("lemma").alias("term"),
+        "term",
         _all_caps().alias("all_caps"),
         _capitalised().alias("capitalised"),
         "left",
