@@ -24,6 +24,10 @@ SYMBOLS = _marked("#*$%&|<>")
 CAPITALS = _marked("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 SMALL = _marked("abcdefghijklmnopqrstuvwxyz")
 LETTERS = CAPITALS | SMALL | (np.arange(256) >= 0x80)
+OTHER_SCRIPTS = np.arange(256) >= 0xC0
+"""First bytes of characters beyond ASCII, nearly all of them letters."""
+_MAYBE_UNSPACED = (np.arange(256) >= 0xE0) & (np.arange(256) <= 0xE9)
+"""First bytes of U+0800 to U+9FFF, which hold the scripts that set no blanks between words."""
 _CHARACTER_STARTS = byte_table([(0x80, 0xBF)])
 _LINES = WordRule(byte_table([(0x0A, 0x0A)]))
 
@@ -47,16 +51,22 @@ def _words_with(words: Words, table: np.ndarray) -> np.ndarray:
     return np.bincount(words.text_of()[holds], minlength=len(words.first) - 1)
 
 
-def _mean_length(words: Words) -> np.ndarray:
-    total = np.bincount(words.text_of(), words.ends - words.starts, minlength=len(words.first) - 1)
-    return _shares(total, words.counts)
+def _odd_length(words: Words) -> np.ndarray:
+    """Words are very short or long on average. Where most characters may be of a script without blanks, none are too long."""
+    characters = _word_characters(words)
+    mean = _shares(characters, words.counts)
+    return (mean < 2) | (mean > 25) & (2 * words.bytes_where(_MAYBE_UNSPACED) <= characters)
+
+
+def _word_characters(words: Words) -> np.ndarray:
+    return words.bytes_where(_CHARACTER_STARTS) - words.bytes_where(~BLANK_SEPARATED.inside)
 
 
 RULES = (
     Rule("symbols", lambda w: _shares(w.bytes_where(SYMBOLS), w.counts) > 0.25),
-    Rule("capitals", lambda w: w.bytes_where(CAPITALS) > w.bytes_where(SMALL)),
+    Rule("capitals", lambda w: w.bytes_where(CAPITALS) > w.bytes_where(SMALL | OTHER_SCRIPTS)),
     Rule("no_letters", lambda w: _shares(_words_with(w, LETTERS), w.counts) < 0.7),
-    Rule("word_length", lambda w: (_mean_length(w) < 2) | (_mean_length(w) > 25)),
+    Rule("word_length", _odd_length),
     Rule("repeated_lines", lambda w: 2 * duplicate_lines(w) > _line_keys(w)[1]),
     Rule("few_different_words", lambda w: _shares(_distinct(w.hashes(), w), w.counts) < 0.1 * np.minimum(1, 1000 / np.maximum(w.counts, 1))),
 )
@@ -145,10 +155,6 @@ def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 50
     )
 
 
-def _word_characters(words: Words) -> np.ndarray:
-    return words.bytes_where(_CHARACTER_STARTS) - words.bytes_where(~BLANK_SEPARATED.inside)
-
-
 def cascade(texts: pa.Array, kept: np.ndarray, rules: list[Rule]) -> np.ndarray:
     """`kept` without the texts that a rule rejects; a rejected text is not looked at again."""
     kept = kept.copy()
@@ -165,8 +171,7 @@ def cascade(texts: pa.Array, kept: np.ndarray, rules: list[Rule]) -> np.ndarray:
 
 def cheapest_first(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 2000) -> list[Rule]:
     """The rules by documents rejected per second, measured on about `sample_rows` documents."""
-    n = docs.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(1_000_000 * sample_rows // max(n, 1))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.lit((sample_rows << 40) // max(docs.count(), sample_rows))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rejected, seconds = np.zeros(len(rules), np.int64), np.zeros(len(rules))

@@ -77,6 +77,21 @@ def test_quality_rules_count_like_a_plain_loop(docs, texts, no_docs):
     assert judged(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("sentence, kept", [
+    ("Большой дом, USB кабель и GDP {0}", True),
+    ("今天我们去了很远的地方看了很多有趣的东西然后大家一起回家吃饭休息聊天到很晚{0} 第二天我们又出发了", True),
+    ("วันนี้เราไปเที่ยวที่ทะเลกับเพื่อนและครอบครัวแล้วกลับบ้านตอนเย็น{0} ฝนตกหนักมาก", True),
+    ("BUY THIS NOW AND SAVE YOUR MONEY TODAY OFFER {0}", False),
+    ("a b c d {0}", False),
+    ("averyveryverylongwordwithoutanyblank{0}inbetween andanotheroneofthesamekind{0}here", False),
+])
+def test_quality_rules_hold_for_any_script(spark, sentence, kept):
+    text = "\n".join(sentence.format("abcdefghijklmnopqrstuvwxyz"[i % 26] * (i // 26 + 1)).replace("OFFER", "OFFER" * (i + 1)) for i in range(60))
+    data = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = judged(data, max_repeated=1.0).first()
+    assert (row.base_failed, row.kept) == (False, kept)
+
+
 def test_contamination_equals_a_search_for_every_passage(spark, docs, texts, no_docs, monkeypatch):
     w = words(texts[12])
     items = [("b", " ".join(w[3:30]).upper()), ("a", " ".join(w[10:40])), ("short", "sun a"), ("none", "!!"), (None, texts[13]), ("b", None)]
