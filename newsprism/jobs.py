@@ -20,6 +20,7 @@ from newsprism.operators import near_duplicates as nd
 from newsprism.operators import summary as summ
 from newsprism.operators import tagger as tag
 from newsprism.operators import text as tx
+from newsprism.operators import topics as top
 from newsprism.plans import enrich as en
 from newsprism.plans import history as hist
 from newsprism.plans import incremental as inc
@@ -123,6 +124,11 @@ def pretrained_entity_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag.tag_entities(load_enrichment(spark, data_dir).sentences, _table(spark, data_dir, "tagger_weights"))
 
 
+def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes of all eligible articles and each article's share in them."""
+    return top.article_topics(load_enrichment(spark, data_dir).lemma_features.select("_id", F.col("lemmatizer").alias("lemmas")))
+
+
 def summary_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_enrichment(spark, data_dir).summary_sentences
 
