@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.functions import text as tx
-from newsprism.plans.enrich import materialize
+from newsprism.sources.shared import materialized
 
 SHINGLE_WORDS = 5
 BANDS = 16
@@ -47,7 +47,7 @@ def shingle_hashes(articles: DataFrame) -> DataFrame:
 
 def near_duplicate_pairs(articles: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """(id_a, id_b, similarity) with id_a < id_b and exact Jaccard >= threshold."""
-    sh = materialize(shingle_hashes(articles.select("_id", "text").repartition("_id")))
+    sh = materialized(shingle_hashes(articles.select("_id", "text").repartition("_id")))
     # 1. collapse identical shingle sets
     sets = sh.groupBy("_id").agg(
         F.count(F.lit(1)).alias("n_sh"),
@@ -55,7 +55,7 @@ def near_duplicate_pairs(articles: DataFrame, threshold: float = DEFAULT_THRESHO
     )
     groups = sets.groupBy("fp", "n_sh").agg(F.min("_id").alias("rep"))
     members = sets.join(groups, ["fp", "n_sh"]).select("_id", "rep", "n_sh")
-    members = materialize(members)
+    members = materialized(members)
     reps = members.where(F.col("_id") == F.col("rep")).select("rep", "n_sh")
     rep_sh = sh.join(reps.select(F.col("rep").alias("_id")), "_id", "left_semi").withColumnRenamed("_id", "rep")
     # 2. min-hash signatures of representatives

@@ -24,6 +24,7 @@ from newsprism.operators import summary as summ
 from newsprism.operators import text as tx
 from newsprism.schema import ENRICHED_COLUMNS, LEGACY_NAMES, RAW_COLUMNS
 from newsprism.sources.resources import Resources
+from newsprism.sources.shared import materialized
 
 
 def empty_strings() -> Column:
@@ -31,19 +32,6 @@ def empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and let every consumer read the result.
-
-    Consumers that select different columns of a shared intermediate get
-    different plans after column pruning, so Spark would recompute it for each.
-    A reliable checkpoint into the session's checkpoint directory computes it
-    once, cuts the lineage and survives the loss of executors. Without a checkpoint directory the plan is returned as is.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 class Enrichment:
     """Lazily built, shared stages of one enrichment over a set of articles.
 
@@ -118,7 +106,7 @@ class Enrichment:
     def keyword_arrays(self) -> DataFrame:
         """(_id, keywords_extracted) in rank order; materialized, since the output,
         the classification and the summary all read it (at most five terms per article)."""
-        return materialize(kw.keyword_arrays(self.keywords))
+        return materialized(kw.keyword_arrays(self.keywords))
 
     @cached_property
     def lemma_features(self) -> DataFrame:
@@ -126,7 +114,7 @@ class Enrichment:
         n_known (lemmas the lexicon knows), s (the lexicon weight sum), lemma_rows
         ((sent_id, pos, lemma) structs sorted by position) and vocab_rows (the same for
         tokens that are gazetteer words). It is read by the output, the keyword branch
-        and the entity branch, so it is materialized once (see `materialize`)."""
+        and the entity branch, so it is materialized once (see `materialized`)."""
         weighted = self.marked.join(self.resources.lexicon, self.marked["lemma"] == self.resources.lexicon["term"], "left")
         packed = F.when(F.col("lemma").isNotNull(), F.struct("sent_id", "pos", "lemma"))
         agg = weighted.groupBy("_id").agg(
@@ -139,7 +127,7 @@ class Enrichment:
             ),
             F.sum("weight").alias("s"),
         )
-        return materialize(agg).withColumn("lemmatizer", F.transform("lemma_rows", lambda r: r["lemma"]))
+        return materialized(agg).withColumn("lemmatizer", F.transform("lemma_rows", lambda r: r["lemma"]))
 
     @cached_property
     def sentiment_sums(self) -> DataFrame:
