@@ -46,6 +46,7 @@ _CONSTANTS = {
     "lemma_document_frequency": text_sql.LEMMA_DOCUMENT_FREQUENCY_SQL,
     "lexicon_coverage": text_sql.LEXICON_COVERAGE_SQL,
     "site_sentiment_reading": text_sql.SITE_SENTIMENT_READING_SQL,
+    "copied_text_origins": text_sql.COPIED_TEXT_ORIGINS_SQL,
     "extract_keywords": feature_sql.EXTRACT_KEYWORDS_SQL,
     "departments_by_author": feature_sql.DEPARTMENTS_BY_AUTHOR_SQL,
     "departments_by_extracted": feature_sql.DEPARTMENTS_BY_EXTRACTED_SQL,

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsprism.operators import copied_text as ct
 from newsprism.operators import corpus
 from newsprism.operators import departments as dep
 from newsprism.operators import joins
 from newsprism.operators import lemmatizer as lem
 from newsprism.operators import link_rank as lr
 from newsprism.operators import near_duplicates as nd
+from newsprism.operators import stories as sto
 from newsprism.operators import summary as summ
 from newsprism.operators import tagger as tag
 from newsprism.operators import text as tx
@@ -129,6 +131,13 @@ def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.article_topics(load_enrichment(spark, data_dir).lemma_features.select("_id", F.col("lemmatizer").alias("lemmas")))
 
 
+def news_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible articles grouped by the event they report."""
+    e = load_enrichment(spark, data_dir)
+    lemmas = e.lemma_features.select("_id", F.col("lemmatizer").alias("lemmas"))
+    return sto.news_stories(e.eligible.select("_id", rp.utc_day("crawl_time").alias("day")).join(lemmas, "_id", "left"))
+
+
 def summary_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_enrichment(spark, data_dir).summary_sentences
 
@@ -259,6 +268,11 @@ def internal_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.internal_link_counts(load_articles(spark, data_dir))
 
 
+def copied_text_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each article other sites had before, and which site it mostly comes from."""
+    return ct.copied_text_origins(load_articles(spark, data_dir))
+
+
 def article_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return lr.article_link_rank(load_articles(spark, data_dir))
 

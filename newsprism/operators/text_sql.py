@@ -172,3 +172,24 @@ SELECT e.news_site, count(*) AS n_articles,
        avg(0.5 * c.n) AS avg_read_time
 FROM eligible e JOIN sums s ON s._id = e._id JOIN counts c ON c._id = e._id
 GROUP BY e.news_site"""
+
+COPIED_TEXT_ORIGINS_SQL = _with(_ELIGIBLE, _SENTENCES, _TOKENS) + """
+, dated AS (
+    SELECT _id, news_site, crawl_time FROM scraped_articles
+    WHERE length(text) > 15 AND news_site IS NOT NULL AND crawl_time IS NOT NULL
+), passages AS (
+    SELECT DISTINCT _id, news_site, crawl_time, sentence
+    FROM dated JOIN sentences USING (_id)
+    JOIN (SELECT _id, sent_id FROM tokens GROUP BY ALL HAVING count(*) >= 10) USING (_id, sent_id)
+), origins AS (
+    SELECT *, first_value(news_site) OVER (PARTITION BY sentence ORDER BY crawl_time, _id) AS origin FROM passages
+), sources AS (
+    SELECT _id, origin, count(*) AS n FROM origins WHERE origin <> news_site GROUP BY ALL
+), ranked AS (
+    SELECT *, sum(n) OVER (PARTITION BY _id) AS n_copied, row_number() OVER (PARTITION BY _id ORDER BY n DESC, origin) AS place
+    FROM sources
+), sizes AS (
+    SELECT _id, count(*) AS n_passages FROM passages GROUP BY _id
+)
+SELECT d._id, d.news_site, coalesce(n_passages, 0)::BIGINT, coalesce(n_copied, 0)::BIGINT, origin
+FROM dated d LEFT JOIN sizes USING (_id) LEFT JOIN (FROM ranked WHERE place = 1) r ON r._id = d._id"""
