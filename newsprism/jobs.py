@@ -19,6 +19,7 @@ from newsprism.operators import lemmatizer as lem
 from newsprism.operators import link_rank as lr
 from newsprism.operators import near_duplicates as nd
 from newsprism.operators import stories as sto
+from newsprism.operators import suggestions as sug
 from newsprism.operators import summary as summ
 from newsprism.operators import tagger as tag
 from newsprism.operators import text as tx
@@ -186,6 +187,13 @@ def classify_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_enrichment(spark, data_dir).departments
 
 
+def suggest_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest department of each eligible article that has none, learnt from those that have one."""
+    e = load_enrichment(spark, data_dir)
+    lemmas = e.lemma_features.select("_id", F.col("lemmatizer").alias("lemmas"))
+    return sug.suggest_departments(e.departments.select("_id", "departments").join(lemmas, "_id", "left"))
+
+
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_enrichment(spark, data_dir).preprocessed
 
