@@ -128,12 +128,12 @@ def keyword_cooccurrence(e: Enrichment) -> DataFrame:
 
 
 def top_keywords_per_department(e: Enrichment, k: int = 10) -> DataFrame:
-    counts = (
-        _article_departments(e)
-        .join(e.keyword_terms.distinct(), "_id")
-        .groupBy("department", "term")
-        .agg(F.count(F.lit(1)).alias("n_articles"))
-    )
+    if e.in_rows:
+        tagged = e.rows("departments", "keywords_extracted").select(F.explode("departments").alias("department"), "keywords_extracted")
+        pairs = tagged.select("department", F.explode("keywords_extracted").alias("term"))
+    else:
+        pairs = _article_departments(e).join(e.keyword_terms.distinct(), "_id")
+    counts = pairs.groupBy("department", "term").agg(F.count(F.lit(1)).alias("n_articles"))
     return top_k(counts, ["department"], [F.desc("n_articles"), F.col("term")], k).select(
         "department", "rank", "term", "n_articles"
     )
@@ -151,8 +151,14 @@ def keyword_trends_weekly(e: Enrichment, k: int = 10) -> DataFrame:
 
 def site_keyword_novelty(e: Enrichment, weeks: int = 4) -> DataFrame:
     """Keywords that a site uses in a week and used in none of the calendar `weeks` before, with the week's articles that have them."""
-    dated = e.eligible.where(F.col("crawl_time").isNotNull()).select("_id", "news_site", iso_week_start("crawl_time").alias("week"))
-    used = e.keyword_terms.distinct().join(dated, "_id").groupBy("news_site", "week", "term").agg(F.count("*").alias("n_articles"))
+    week = iso_week_start("crawl_time").alias("week")
+    if e.in_rows:
+        dated = e.rows("news_site", "crawl_time", "keywords_extracted").where(F.col("crawl_time").isNotNull())
+        uses = dated.select("news_site", week, F.explode("keywords_extracted").alias("term"))
+    else:
+        dated = e.eligible.where(F.col("crawl_time").isNotNull()).select("_id", "news_site", week)
+        uses = e.keyword_terms.distinct().join(dated, "_id")
+    used = uses.groupBy("news_site", "week", "term").agg(F.count("*").alias("n_articles"))
     last_use = F.lag("week").over(Window.partitionBy("news_site", "term").orderBy("week"))
     return used.withColumn("last_use", last_use).where(
         F.col("last_use").isNull() | (F.datediff("week", "last_use") > 7 * weeks)
@@ -240,12 +246,14 @@ def unmatched_author_keywords(e: Enrichment) -> DataFrame:
 
 
 def department_source_agreement(e: Enrichment) -> DataFrame:
-    with_keywords = e.eligible.where(F.col("keywords").isNotNull()).select("_id", "keywords")
-    by_author = dep.departments_by_author(with_keywords, e.resources.taxonomy).withColumnRenamed("departments", "a")
-    by_extracted = dep.departments_by_extracted(with_keywords, e.keyword_terms, e.resources.taxonomy).withColumnRenamed(
-        "departments", "x"
-    )
-    return by_author.join(by_extracted, "_id").select(
+    if e.in_rows:
+        both = e.rows("_id", "by_author", "by_extracted").where("by_author is not null").toDF("_id", "a", "x")
+    else:
+        with_keywords = e.eligible.where(F.col("keywords").isNotNull()).select("_id", "keywords")
+        by_author = dep.departments_by_author(with_keywords, e.resources.taxonomy).withColumnRenamed("departments", "a")
+        by_extracted = dep.departments_by_extracted(with_keywords, e.keyword_terms, e.resources.taxonomy)
+        both = by_author.join(by_extracted.withColumnRenamed("departments", "x"), "_id")
+    return both.select(
         "_id",
         F.size("a").alias("n_author"),
         F.size("x").alias("n_extracted"),
@@ -284,7 +292,7 @@ def lexicon_coverage(e: Enrichment) -> DataFrame:
 
 
 def summary_coverage(e: Enrichment) -> DataFrame:
-    rows = e.eligible.select("_id", "news_site").join(e.summaries, "_id", "left")
+    rows = e.summarized("news_site") if e.in_rows else e.eligible.select("_id", "news_site").join(e.summaries, "_id", "left")
     return rows.groupBy("news_site").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.count(F.when(F.col("textsum") == "", 1)).alias("n_empty"),
