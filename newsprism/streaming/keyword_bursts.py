@@ -41,11 +41,14 @@ def window_start(ts: str) -> Column:
 
 def article_terms(articles: DataFrame, resources: Resources) -> DataFrame:
     """(_id, window_start, terms) of eligible articles with a crawl time and a keyword, each _id once."""
-    timed = tx.eligible(articles).where("crawl_time is not null").dropDuplicates(["_id"])
-    keywords = Enrichment(timed, resources).keyword_arrays
-    return timed.select("_id", window_start("crawl_time").alias("window_start")).join(keywords, "_id").select(
-        "_id", "window_start", F.array_distinct("keywords_extracted").alias("terms")
-    )
+    timed = tx.eligible(articles).where("crawl_time is not null")
+    found = Enrichment(timed, resources)
+    if found.in_rows:
+        rows = found.rows("_id", "crawl_time", "keywords_extracted").where(F.size("keywords_extracted") > 0)
+    else:
+        once = timed.select("_id", "crawl_time", "text").dropDuplicates(["_id"])
+        rows = once.select("_id", "crawl_time").join(Enrichment(once, resources).keyword_arrays, "_id")
+    return rows.select("_id", window_start("crawl_time").alias("window_start"), F.array_distinct("keywords_extracted").alias("terms"))
 
 
 def keyword_bursts(terms: DataFrame) -> DataFrame:
