@@ -4,16 +4,16 @@ et al., Mining of Massive Datasets, ch. 3), verified by exact Jaccard.
 Shingles are runs of five consecutive words of the lower-cased text (all words
 when there are fewer), hashed to 64 bits. The steps:
 
-1. Articles with identical shingle sets are collapsed to one representative,
+1. Each article gets NUM_HASHES min-hashes, computed as plain min() aggregates in
+   the task that reads its text, cut into BANDS bands. Only a hash of each band and
+   of the whole shingle set is stored, so memory and disk don't grow with the texts.
+2. Articles with identical shingle sets are collapsed to one representative,
    so a large group of exact copies never enters the banding step; its pairs
    (similarity 1) are emitted directly.
-2. Each representative gets NUM_HASHES min-hashes, computed as plain min()
-   aggregates per article (map-side, code-generated).
-3. Signatures are cut into BANDS bands; representatives sharing a band bucket
-   become candidate pairs. With 16 bands of 4 rows a pair at similarity 0.9 is
-   missed with probability below 1e-7.
-4. Candidates are verified with the exact Jaccard index over shingle hashes and
-   kept when at least `threshold`, so no reported similarity is approximate.
+3. Representatives sharing a band bucket become candidate pairs. With 16 bands of
+   4 rows a pair at similarity 0.9 is missed with probability below 1e-7.
+4. Candidates are read again and verified with the exact Jaccard index over shingle
+   hashes; pairs of at least `threshold` stay, so no reported similarity is approximate.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsprism.functions import text as tx
+from newsprism.operators.joins import bounded_broadcast
 from newsprism.sources.shared import materialized
 
 SHINGLE_WORDS = 5
@@ -32,67 +33,60 @@ NUM_HASHES = BANDS * ROWS_PER_BAND
 DEFAULT_THRESHOLD = 0.8
 
 
-def shingle_hashes(articles: DataFrame) -> DataFrame:
-    """(_id, h): distinct 64-bit hashes of each article's word 5-grams."""
-    words = articles.select(
+def shingle_sets(articles: DataFrame, repeats_ids: bool = False) -> DataFrame:
+    """(_id, shingles): distinct 64-bit hashes of each article's word 5-grams, ascending.
+
+    With `repeats_ids`, rows that share an _id are gathered into one set.
+    """
+    words = articles.where(F.rlike("text", F.lit(tx.NON_WS_CLASS))).select(
         "_id", F.regexp_extract_all(F.lower("text"), F.lit(tx.NON_WS_CLASS + "+"), 0).alias("w")
-    ).where(F.size("w") > 0)
-    n = F.size("w")
-    starts = F.sequence(F.lit(0), F.greatest(n - SHINGLE_WORDS, F.lit(0)))
-    shingles = words.select(
-        "_id", F.explode(F.transform(starts, lambda i: F.array_join(F.slice("w", i + 1, SHINGLE_WORDS), " "))).alias("s")
     )
-    return shingles.select("_id", F.xxhash64("s").alias("h")).distinct()
+    starts = F.sequence(F.lit(0), F.greatest(F.size("w") - SHINGLE_WORDS, F.lit(0)))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice("w", i + 1, SHINGLE_WORDS), " ")))
+    found = words.select("_id", hashes.alias("h"))
+    if repeats_ids:
+        found = found.groupBy("_id").agg(F.flatten(F.collect_list("h")).alias("h"))
+    return found.select("_id", F.sort_array(F.array_distinct("h")).alias("shingles"))
 
 
-def near_duplicate_pairs(articles: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """(id_a, id_b, similarity) with id_a < id_b and exact Jaccard >= threshold."""
-    sh = materialized(shingle_hashes(articles.select("_id", "text").repartition("_id")))
-    # 1. collapse identical shingle sets
-    sets = sh.groupBy("_id").agg(
+def _signatures(sets: DataFrame) -> DataFrame:
+    """(_id, n_sh, fp, buckets): size and hash of each shingle set, and a hash of each band of its min-hashes."""
+    # No set is empty. For a plain explode Spark would test that first, and cut and hash the words again for it.
+    hashes = sets.select("_id", F.explode_outer("shingles").alias("h"))
+    sig = hashes.groupBy("_id").agg(
         F.count(F.lit(1)).alias("n_sh"),
-        F.xxhash64(F.array_sort(F.collect_list("h"))).alias("fp"),
+        F.bit_xor(F.xxhash64("h", F.lit(NUM_HASHES))).alias("fp"),
+        *[F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}") for i in range(NUM_HASHES)],
     )
+    bands = [F.xxhash64(F.lit(b), *[F.col(f"m{b * ROWS_PER_BAND + r}") for r in range(ROWS_PER_BAND)]) for b in range(BANDS)]
+    return sig.select("_id", "n_sh", "fp", F.array(*bands).alias("buckets"))
+
+
+def near_duplicate_pairs(articles: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """(id_a, id_b, similarity) with id_a < id_b and exact Jaccard >= threshold."""
+    articles = articles.where("_id is not null").select("_id", "text")
+    repeats_ids = not articles.groupBy("_id").count().where("count > 1").isEmpty()
+    # 1. signatures
+    sets = materialized(_signatures(shingle_sets(articles.repartition("_id"), repeats_ids)))
+    # 2. collapse identical shingle sets
     groups = sets.groupBy("fp", "n_sh").agg(F.min("_id").alias("rep"))
-    members = sets.join(groups, ["fp", "n_sh"]).select("_id", "rep", "n_sh")
-    members = materialized(members)
-    reps = members.where(F.col("_id") == F.col("rep")).select("rep", "n_sh")
-    rep_sh = sh.join(reps.select(F.col("rep").alias("_id")), "_id", "left_semi").withColumnRenamed("_id", "rep")
-    # 2. min-hash signatures of representatives
-    sig = rep_sh.groupBy("rep").agg(
-        *[F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}") for i in range(NUM_HASHES)]
+    members = materialized(
+        sets.join(groups, ["fp", "n_sh"]).select("_id", "rep", F.when(F.col("_id") == F.col("rep"), F.col("buckets")).alias("buckets"))
     )
     # 3. banding
-    bands = sig.select(
-        "rep",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(b).alias("band"),
-                        F.xxhash64(*[F.col(f"m{b * ROWS_PER_BAND + r}") for r in range(ROWS_PER_BAND)]).alias("bucket"),
-                    )
-                    for b in range(BANDS)
-                ]
-            )
-        ).alias("bb"),
-    ).select("rep", "bb.band", "bb.bucket")
-    left = bands.select(F.col("rep").alias("a"), "band", "bucket")
-    right = bands.select(F.col("rep").alias("b"), "band", "bucket")
-    cands = left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    bands = members.select("rep", F.explode("buckets").alias("bucket"))
+    left, right = (bands.select(F.col("rep").alias(x), "bucket") for x in "ab")
+    cands = materialized(left.join(right, "bucket").where(F.col("a") < F.col("b")).select("a", "b").distinct())
     # 4. exact verification on shingle hashes
-    inter = (
-        cands.join(rep_sh.withColumnRenamed("rep", "a"), "a")
-        .join(rep_sh.withColumnRenamed("rep", "b"), ["b", "h"], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("inter"))
-    )
-    na = reps.select(F.col("rep").alias("a"), F.col("n_sh").alias("na"))
-    nb = reps.select(F.col("rep").alias("b"), F.col("n_sh").alias("nb"))
-    rep_pairs = (
-        inter.join(na, "a")
-        .join(nb, "b")
-        .select("a", "b", (F.col("inter") / (F.col("na") + F.col("nb") - F.col("inter"))).alias("similarity"))
+    wanted = bounded_broadcast(materialized(cands.select(F.explode(F.array("a", "b")).alias("_id")).distinct()))
+    texts = articles.join(wanted, "_id", "left_semi").repartition("_id")
+    compared = materialized(shingle_sets(texts, repeats_ids))
+    a, b = (compared.select(F.col("_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    rep_pairs = materialized(
+        cands.join(a, "a")
+        .join(b, "b")
+        .select("a", "b", (shared / (F.size("of_a") + F.size("of_b") - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     # expand representatives to their members; copies of one set pair with similarity 1

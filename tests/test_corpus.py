@@ -9,6 +9,7 @@ from builders import article, articles_df
 
 from newsprism.operators import corpus
 from newsprism.operators import near_duplicates as nd
+from newsprism.sources.shared import materialized
 
 ROWS = [
     article("a", "x" * 20, long_url="u1", short_url="s1", links=["u2", "u2", "u1"]),
@@ -108,6 +109,17 @@ def test_near_duplicates_match_exact_jaccard(spark):
             assert abs(got[(x, y)] - sim) <= 0.05
 
 
+def test_near_duplicates_store_no_row_for_each_word(spark, monkeypatch):
+    """Invented long texts, two of which share an id and count as one article."""
+    stored = []
+    monkeypatch.setattr(nd, "materialized", lambda df: stored.append(materialized(df)) or stored[-1])
+    long = [" ".join(f"w{i}x{j}" for j in range(2000)) for i in range(3)]
+    rows = [article("a", long[0]), article("b", long[0] + " end"), article("c", long[1]), article("c", long[2]), article("d", f"{long[1]} {long[2]}")]
+    got = {(r.id_a, r.id_b): r.similarity for r in nd.near_duplicate_pairs(articles_df(spark, rows)).collect()}
+    assert got == {("a", "b"): 1996 / 1997, ("c", "d"): 3992 / 3996}
+    assert stored and max(df.count() for df in stored) <= len(rows)
+
+
 def test_a_chain_of_150_articles_is_one_cluster(spark):
     rows = [article(f"{i:04d}", "t", long_url=f"u{i}", short_url=f"u{i + 1}") for i in range(150)]
     for r in rows[1::2]:
