@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+from pyspark.ml.clustering import LDAModel
+
 from newsprism.jobs import load_articles, load_enrichment
 from newsprism.operators.topics import article_topics
 from newsprism.plans.sketches import add_articles, distinct_lemmas
@@ -29,6 +31,13 @@ def test_themes_of_invented_articles_are_found_again(spark):
     assert article_topics(data.where("_id > 'o'").union(data.where("_id = '001'"))).count() == 0
 
 
+def test_many_tasks_share_the_choice_between_results(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(LDAModel, "logLikelihood", lambda _, data: tasks.append(data.rdd.getNumPartitions()) or 0.0)
+    article_topics(spark.createDataFrame([(str(i), ["sea", "law"[i % 3 :]]) for i in range(40)], "_id string, lemmas array<string>"), n_topics=2)
+    assert tasks and min(tasks) > 1
+
+
 def test_sketches_added_in_runs_equal_exact_counts(spark, data_root, scratch):
     data = str(data_root / "odd")
     articles, resources = load_articles(spark, data), Resources.load(spark, data)
