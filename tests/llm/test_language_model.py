@@ -105,6 +105,19 @@ def test_the_model_learns_which_words_follow(spark, ranks):
     assert all(good[i].score > bad[i].score + 5 and good[i].score > good[i].base_score for i in good)
 
 
+def test_every_text_is_learnt_from(spark, ranks, monkeypatch):
+    """Texts that each have a word of their own, dealt to many tasks: what the model knows of every such word has changed."""
+    monkeypatch.setattr(lm, "PART_WORDS", 20)
+    subwords = lm.Subwords.load(ranks)
+    own = [piece[1:].decode() for piece in subwords.ranks if piece[:1] == b" " and piece[1:].isalpha() and piece.islower()][:80]
+    data = spark.createDataFrame([(i, f"the {word}") for i, word in enumerate(own)], "doc_id long, text string")
+    weights = lm.learn_language_model(data, materialized(lm.word_counts(data)), ranks, steps=1).scorer.weights
+    drawn = attention.new_weights(subwords.n_ids)
+    used = np.unique(np.concatenate([subwords.encode([b"the", word.encode()]) for word in own]))
+    moved = (weights["embedding"] != drawn["embedding"]).any(axis=1)
+    assert len(own) == 80 and np.array_equal(np.flatnonzero(moved), used)
+
+
 def test_odd_tables_have_scores(spark, no_docs, ranks):
     counts = materialized(lm.word_counts(no_docs))
     model = lm.learn_language_model(no_docs, counts, ranks, steps=1)
