summarize: spend less work on each character of a sentence

Symptom: summarize took 1,084 CPU seconds per GB of input, 727 of them in the JVM.
Evidence: Flight Recorder showed most JVM time in cutting sentences, deleting punctuation character by character and lower-casing each word by itself.
Fix: boundary patterns match the whitespace first and look back from there; punctuation is deleted by one regular expression, and a sentence is lower-cased once instead of word by word.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1402 -> 1073 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6468 -> 4840 s, shuffle 7.28 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1338 -> 1040 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -18,14 +18,18 @@ WHITESPACE = " \t\n\u000b\f\r"
 WS_CLASS = r"[ \t\n\x0B\f\r]"
 NON_WS_CLASS = r"[^ \t\n\x0B\f\r]"
 
-# A summary-sentence boundary: one whitespace character after "." or "?", unless the
-# text before it ends like "Dr." (ASCII capital, ASCII small letter, dot) or like
-# "z.B." (word character, dot, word character, dot or question mark).
-SUMMARY_BOUNDARY = r"(?<=[.?])(?<![A-Z][a-z][.])(?<![A-Za-z0-9_][.][A-Za-z0-9_][.?])" + WS_CLASS
+# The whitespace character after "." or "?", unless the text before it ends like "Dr."
+# (ASCII capital, ASCII small letter, dot) or like "z.B." (word character, dot, word
+# character, dot or question mark). Boundary patterns match the whitespace first and
+# look back from there, so that all other characters are passed over at once.
+_AFTER_SENTENCE = (
+    rf"(?<=[.?]{WS_CLASS})(?<![A-Z][a-z][.]{WS_CLASS})(?<![A-Za-z0-9_][.][A-Za-z0-9_][.?]{WS_CLASS})"
+)
+SUMMARY_BOUNDARY = WS_CLASS + _AFTER_SENTENCE
 
 # Boundaries of the sentences fed to the text stages: the summary boundaries, one
 # whitespace character after "!", and every line feed or carriage return.
-SENTENCE_BOUNDARY = SUMMARY_BOUNDARY + r"|(?<=!)" + WS_CLASS + r"|[\n\r]"
+SENTENCE_BOUNDARY = rf"{WS_CLASS}(?:{_AFTER_SENTENCE}|(?<=!{WS_CLASS})|(?<=[\n\r]))"
 
 # A token: a run of letters, marks and digits, where single hyphens join runs
 # ("U-Bahn"), or any other single character that is neither whitespace nor a
@@ -36,7 +40,7 @@ TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+(?:-[\p{L}\p{M}\p{N}]+)*|[^\p{L}\p{M}\p{N}\p
 NOT_LETTER_OR_MARK = r"[^\p{L}\p{M}]"
 
 # Punctuation deleted from summary sentences before they are cut into words.
-SUMMARY_DELETED_MARKS = ",.!?;-"
+SUMMARY_DELETED_MARKS = "[,.!?;-]"
 
 
 def char_count(text: Column | str) -> Column:
@@ -92,10 +96,10 @@ def normalize_token(token: Column) -> Column:
     return F.regexp_replace(token, NOT_LETTER_OR_MARK, "")
 
 
-def summary_words(sentence: Column) -> Column:
-    """Words of a summary sentence after deleting , . ! ? ; and -."""
-    stripped = F.translate(sentence, SUMMARY_DELETED_MARKS, "")
-    return F.regexp_extract_all(stripped, F.lit(NON_WS_CLASS + "+"), 0)
+def summary_words(sentence: Column, lower: bool = False) -> Column:
+    """Words of a summary sentence after deleting , . ! ? ; and -; in lower case if `lower`."""
+    stripped = F.regexp_replace(sentence, SUMMARY_DELETED_MARKS, "")
+    return F.regexp_extract_all(F.lower(stripped) if lower else stripped, F.lit(NON_WS_CLASS + "+"), 0)
 
 
 def lower_words(words: Column) -> Column:

@@ -49,7 +49,7 @@ def hits_in_articles(articles: DataFrame) -> DataFrame:
 
 
 def _hits(sentence: Column, keywords: Column) -> Column:
-    return F.size(F.filter(tx.summary_words(sentence), lambda w: F.array_contains(keywords, F.lower(w)))).cast("int")
+    return F.size(F.filter(tx.summary_words(sentence, lower=True), lambda w: F.array_contains(keywords, w))).cast("int")
 
 
 def best_sentences(articles: DataFrame, top: int = SUMMARY_SENTENCES) -> DataFrame:

@@ -130,6 +130,16 @@ def test_summary(spark, text, hits, summary):
     assert summ.summarize(arts, kw).collect()[0].textsum == summary
 
 
+def test_hits_lower_case_a_sentence_once(spark):
+    """A call for each word costs far more. The made-up words have a sigma that is last only once the marks are gone, or no longer."""
+    arts = articles_df(spark, [article("a", "ΟΔΟΣ-Α steht hier. Da ist ΟΔΟΣ; und ΟΔΟ-Σ, ja.")])
+    for word, hits in (("οδοσα", [1, 0]), ("οδος", [0, 2])):
+        kw = spark.createDataFrame([("a", [word])], "_id string, keywords_extracted array<string>")
+        rows = summ.sentence_keyword_hits(summ.summary_sentences(arts), kw)
+        assert [r.hits for r in rows.orderBy("sent_id").collect()] == hits
+        assert "lower(regexp_replace(" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_summary_without_keywords_is_empty(spark):
     arts = articles_df(spark, [article("a", "Klima und Bahn. Noch ein Satz.")])
     kw = spark.createDataFrame([], "_id string, keywords_extracted array<string>")
