article_text_profile: count texts in one pass

Symptom: article_text_profile took 1,216 CPU seconds per GB of input and shuffled 242 MB for 48,000 articles.
Evidence: the plan shuffled and cut every text twice, computed keywords that the profile never uses, stored all lemmas, and joined the counts back by _id.
Fix: an article's counts are taken in its own row on the way through lemma_lists, which returns only the columns asked for. Shared ids and very large dictionaries still use a join, now without keywords.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1227 -> 690 s, shuffle 2.43 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.73 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 67 -> 36 MB; at 6 GB of input CPU 6598 -> 2574 s, shuffle 14.58 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 8.75 -> 4.40 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 68 -> 42 MB; with hot keys, at 1 GB of input CPU 1204 -> 577 s, shuffle 2.43 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.73 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 67 -> 36 MB.

@@ -6,7 +6,7 @@ holds the dictionaries, which is why they must be small; the joins in `text` tak
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from unicodedata import category
@@ -23,10 +23,10 @@ MAX_ENTRIES = 500_000
 ARTICLES_AT_ONCE = 256
 
 _TOKEN = "array<struct<sent_id: int, pos: int, {}: string>>"
-SCHEMA = (
-    "n_tokens long, n_lemmas long, n_known long, "
-    f"lemma_rows {_TOKEN.format('lemma')}, vocab_rows {_TOKEN.format('token')}, s decimal(28,6)"
-)
+SCHEMA = {
+    "n_sentences": "long", "n_tokens": "long", "n_lemmas": "long", "n_known": "long",
+    "lemma_rows": _TOKEN.format("lemma"), "vocab_rows": _TOKEN.format("token"), "s": "decimal(28,6)",
+}
 
 
 @dataclass(frozen=True)
@@ -59,20 +59,22 @@ class Dictionaries:
         return word if lemma is None else lemma
 
 
-def lemma_lists(texts: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """(_id, *SCHEMA) for every row of `texts` (_id, text) with a token."""
+def lemma_lists(texts: DataFrame, dictionaries: Dictionaries, wanted: Sequence[str] = tuple(SCHEMA)) -> DataFrame:
+    """The `wanted` columns of SCHEMA for every row of `texts` (_id, text, ...), after its columns other than text."""
     sent = texts.sparkSession.sparkContext.broadcast(dictionaries)
+    kept = [f for f in texts.schema if f.name != "text"]
+    names = [*(f.name for f in kept), *wanted]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ARTICLES_AT_ONCE):
                 part = batch.slice(at, ARTICLES_AT_ONCE)
-                found = token_features(part["tokens"], sent.value)
-                yield pa.RecordBatch.from_arrays([part["_id"], *found.values()], ["_id", *found])
+                found = token_features(part["_tokens"], sent.value)
+                yield pa.RecordBatch.from_arrays([found[c] if c in wanted else part[c] for c in names], names)
 
-    tokens = F.transform(tx.sentence_pieces(F.col("text")), tx.token_array)
-    id_type = texts.schema["_id"].dataType.simpleString()
-    return texts.select("_id", tokens.alias("tokens")).mapInArrow(run, f"_id {id_type}, {SCHEMA}").where("n_tokens > 0")
+    tokens = F.transform(tx.sentence_pieces(F.col("text")), tx.token_array).alias("_tokens")
+    types = [*(f"{f.name} {f.dataType.simpleString()}" for f in kept), *(f"{c} {SCHEMA[c]}" for c in wanted)]
+    return texts.select(*(f.name for f in kept), tokens).mapInArrow(run, ", ".join(types))
 
 
 def counted(lengths: np.ndarray) -> np.ndarray:
@@ -109,6 +111,7 @@ def token_features(tokens: pa.ListArray, dictionaries: Dictionaries) -> dict[str
         sums[at] += weights[form]
     n_known = count(known)
     return {
+        "n_sentences": pa.array(per_article, pa.int64()),
         "n_tokens": pa.array(np.bincount(article, minlength=n_articles)),
         "n_lemmas": pa.array(count(kept)),
         "n_known": pa.array(n_known),

@@ -136,7 +136,7 @@ class Enrichment:
         structs of tokens that are gazetteer words) and found (its keywords with their scores).
         Materialized once (see `materialized`), without the positions of lemmas."""
         dictionaries = None if self.repeats_ids else self.resources.dictionaries
-        lists = lemma_lists(self.texts, dictionaries) if dictionaries else self.gathered_lemmas
+        lists = lemma_lists(self.texts, dictionaries).where("n_tokens > 0").drop("n_sentences") if dictionaries else self.gathered_lemmas
         return materialized(kw.with_keywords(lists).withColumn("lemmatizer", F.col("lemma_rows.lemma")).drop("lemma_rows"))
 
     @cached_property

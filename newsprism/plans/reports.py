@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from newsprism.functions import text as tx
 from newsprism.operators import departments as dep
 from newsprism.operators import sentiment as sen
+from newsprism.operators.lemma_lists import lemma_lists
 from newsprism.plans.enrich import Enrichment
 
 MICROS_PER_DAY = 86_400_000_000
@@ -220,14 +221,16 @@ def most_negative_articles(e: Enrichment, k: int = 5) -> DataFrame:
 
 
 def article_text_profile(e: Enrichment) -> DataFrame:
-    """Per-article stage sizes; sentence counts are array sizes, with no explode."""
-    split = e.texts.select(
-        "_id",
-        F.char_length("text").alias("n_chars"),
-        F.size(tx.sentence_pieces(F.col("text"))).cast("bigint").alias("n_sentences"),
-        tx.summary_pieces(F.col("text")).alias("pieces"),
-    ).select("_id", "n_chars", "n_sentences", F.size(tx.drop_final_empty(F.col("pieces"))).cast("bigint").alias("n_summary_sentences"))
-    return split.join(e.lemma_features, "_id", "left").select(
+    """Per-article stage sizes, counted in the article's row. Shared ids and very large dictionaries need a join."""
+    texts = e.texts.select(
+        "_id", "text", F.char_length("text").alias("n_chars"), tx.summary_pieces(F.col("text")).alias("pieces")
+    ).select("_id", "text", "n_chars", F.size(tx.drop_final_empty(F.col("pieces"))).cast("bigint").alias("n_summary_sentences"))
+    if e.repeats_ids or e.resources.dictionaries is None:
+        n_sentences = F.size(tx.sentence_pieces(F.col("text"))).cast("bigint")
+        found = texts.withColumn("n_sentences", n_sentences).join(e.gathered_lemmas, "_id", "left")
+    else:
+        found = lemma_lists(texts, e.resources.dictionaries, ["n_sentences", "n_tokens", "n_lemmas"])
+    return found.select(
         "_id",
         "n_chars",
         "n_sentences",

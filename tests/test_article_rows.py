@@ -51,3 +51,14 @@ def test_articles_are_shuffled_once(both):
     for stage in (both[0].enriched, both[0].preprocessed, both[0].summaries, both[0].labelled_lemmas):
         plan = stage._jdf.queryExecution().sparkPlan().toString()
         assert "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_text_profile_needs_no_join(spark):
+    """Made-up articles without a token or sentence count too; only shared ids need the join."""
+    plain, shared = enrichment(spark, True), enrichment(spark, True)
+    shared.__dict__["repeats_ids"] = True
+    rows, joined = (sorted(map(tuple, reports.article_text_profile(e).collect())) for e in (plain, shared))
+    assert rows == joined
+    assert [r for r in rows if r[0] in "bd"] == [("b", 23, 2, 10, 0, 1), ("d", 20, 0, 0, 0, 1)]
+    plan = reports.article_text_profile(plain)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
