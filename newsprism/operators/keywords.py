output_projection: find an article's keywords with less Python time

Symptom: output_projection took 1,503 CPU seconds per GB of input, 554 of them in Python.
Evidence: a profile of the Python stage showed most time in keyword statistics: np.unique hashing every word position, and a look at every letter of every lemma to tell whether it is all capitals.
Fix: different values are found by sorting integers, and the look at a lemma ends at its first letter that is not upper case.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1599 -> 1106 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7806 -> 5575 s, shuffle 9.06 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 5.32 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1483 -> 1282 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -67,14 +67,26 @@ def extract_keywords(lemma_arrays: DataFrame, top: int = TOP_KEYWORDS) -> DataFr
 
 def _all_caps(lemma: str) -> bool:
     """Two or more letters, all of them upper case."""
-    letters = [category(c) for c in lemma if category(c)[0] == "L"]
-    return len(letters) >= 2 and set(letters) == {"Lu"}
+    letters = 0
+    for c in lemma:
+        kind = category(c)
+        if kind[0] == "L":
+            if kind != "Lu":
+                return False
+            letters += 1
+    return letters >= 2
+
+
+def _unique(values: np.ndarray) -> np.ndarray:
+    """The different values in order. Sorting integers takes far less time than the hash table of `np.unique`."""
+    ordered = np.sort(values)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
 
 
 def _distinct(group: np.ndarray, value: np.ndarray, n_groups: int) -> np.ndarray:
     """How many different values each group has."""
     width = int(value.max(initial=0)) + 1
-    return np.bincount(np.unique(group * width + value) // width, minlength=n_groups)
+    return np.bincount(_unique(group * width + value) // width, minlength=n_groups)
 
 
 def best_terms(lemma_rows: pa.ListArray, top: int) -> pa.ListArray:
@@ -100,7 +112,7 @@ def best_terms(lemma_rows: pa.ListArray, top: int) -> pa.ListArray:
         sides = sides + _distinct(group[here], term[there], n) / np.maximum(np.bincount(group[here], minlength=n), 1)
 
     width = int(sent_id.max(initial=0)) + 1
-    held = np.unique(group * width + sent_id)
+    held = _unique(group * width + sent_id)
     m = np.bincount(held // width, minlength=n)
     first = np.cumsum(m) - m
     median = (held[first + (m - 1) // 2] % width + held[first + m // 2] % width) / 2.0

@@ -6,8 +6,11 @@ import math
 import statistics
 from collections import defaultdict
 
+import numpy as np
+import pytest
 from builders import article, articles_df, make_resources
 
+from newsprism.operators.keywords import _all_caps, _unique
 from newsprism.plans.enrich import Enrichment
 
 # Invented texts with repeats, capitals, all-caps words, one-word sentences and stop words.
@@ -84,3 +87,14 @@ def test_article_without_lemmas_has_no_keywords(spark):
     e = Enrichment(articles_df(spark, [article("x", "und und und 123 456 !!")]), res)
     assert e.keywords.count() == 0
     assert e.enriched.collect()[0].keywords_extracted == []
+
+
+@pytest.mark.parametrize("values", [[], [0], [7, 0, 7, 3, 0, 2**40]])
+def test_different_values_in_order(values):
+    assert _unique(np.array(values, np.int64)).tolist() == sorted(set(values))
+
+
+@pytest.mark.parametrize("lemma,expected", [("", False), ("A", False), ("EU", True), ("Eu", False), ("E\u0301U", True), ("E\u0345U", True), ("ǅU", False), ("EUª", False)])
+def test_all_caps(lemma, expected):
+    """Marks are no letters; title case and letters without case are not upper case."""
+    assert _all_caps(lemma) == expected
